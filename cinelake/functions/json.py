@@ -8,7 +8,7 @@ while a JSON ``null`` is a variant null (``is_variant_null``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names of JSON numbers without a fraction or exponent.
@@ -25,6 +25,17 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text_col: str, out: str = "v") -> DataFrame:
+    """``df`` plus column ``out``, the parsed VARIANT of ``text_col``, parsed exactly once per row.
+
+    A parsed value referenced by several later filters and projections would
+    otherwise be inlined into each of them by the optimizer and parsed again
+    every time.  Producing it from a one-element generator keeps a single
+    evaluation, because the optimizer does not inline generator output.
+    """
+    return df.select("*", F.inline(F.array(F.struct(F.try_parse_json(F.col(text_col)).alias(out)))))
+
+
 def is_object_text(text: Column, parsed: Column) -> Column:
     """True when the text parsed and its top-level value is an object."""
     return F.coalesce(parsed.isNotNull() & text.rlike(_OBJECT_START), F.lit(False))

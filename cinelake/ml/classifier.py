@@ -25,10 +25,12 @@ from cinelake.ml.examples import MAX_LEN, hash_bucket
 from cinelake.sources import storage
 
 VOCAB_SIZE = 1 << 18
-DEFAULTS = {"reg_param": 0.01, "max_iter": 100, "max_len": MAX_LEN}
+# Tokens must occur in this many training texts to enter the vocabulary.
+MIN_DOC_FREQ = 2
+DEFAULTS = {"reg_param": 0.01, "max_iter": 50, "max_len": MAX_LEN}
 # Search space: regularization log-uniform in [1e-4, 1], iterations, token cut.
 REG_RANGE = (1e-4, 1.0)
-ITER_CHOICES = (25, 50, 100, 200)
+ITER_CHOICES = (25, 50, 100)
 LEN_CHOICES = (128, 256, 512)
 TUNE_SEED = 42
 TRIALS = 3
@@ -51,11 +53,12 @@ def label_indexer(examples: DataFrame):
     ).fit(examples)
 
 
-def fit(train: DataFrame, indexer, reg_param: float, max_iter: int, max_len: int) -> PipelineModel:
+def fit(train: DataFrame, indexer, reg_param: float, max_iter: int, max_len: int,
+        min_doc_freq: float = MIN_DOC_FREQ) -> PipelineModel:
     """Fit the pipeline on ``id, text, label`` rows."""
     stages = [
         SQLTransformer(statement=_tokens_sql(max_len)),
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=VOCAB_SIZE),
+        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=VOCAB_SIZE, minDF=float(min_doc_freq)),
         IDF(inputCol="tf", outputCol="features"),
         indexer,
         LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",

@@ -91,18 +91,19 @@ def merge_topic(stored: DataFrame, topic: DataFrame, folder: str, version: int =
     Returns the written raw table and the per-source stats, both read back.
     """
     spark = topic.sparkSession
-    messages = T.accepted(topic)
-    tables.write_version(T.quarantined(topic), f"{folder}/quarantine_messages", version)
-    merged_path = tables.write_version(
-        M.patch_merge(stored, messages), f"{folder}/raw_merge", version, partition_by=["source"]
-    )
-    merged = spark.read.parquet(merged_path)
-    raw_path = tables.write_version(
-        merged.select("source", "id", "doc", "last_seq", "field_seq"), f"{folder}/raw", version,
-        partition_by=["source"],
-    )
-    stats_path = tables.write_version(M.upsert_stats(merged, messages), f"{folder}/raw_stats", version)
-    return spark.read.parquet(raw_path), spark.read.parquet(stats_path)
+    # Accepted messages feed both the set of touched keys and the field rows; keep one decoded copy.
+    messages = T.accepted(topic).persist()
+    try:
+        tables.write_version(T.quarantined(topic), f"{folder}/quarantine_messages", version)
+        raw_path = tables.write_version(
+            M.patch_merge(stored, messages), f"{folder}/raw", version, partition_by=["source"]
+        )
+        merged = spark.read.parquet(raw_path)
+        stats_path = tables.write_version(M.upsert_stats(merged, messages), f"{folder}/raw_stats", version)
+    finally:
+        messages.unpersist()
+    raw = merged.select("source", "id", "doc", "last_seq", "field_seq")
+    return raw, spark.read.parquet(stats_path)
 
 
 def upsert_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -125,9 +126,8 @@ def enrich_raw_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_genre_names(movies: DataFrame, genre_map: DataFrame) -> DataFrame:
-    v = J.parse(F.col("doc"))
-    ids = J.member(v, "genre_ids")
-    base = movies.select("id", ids.alias("g"))
+    parsed = J.with_parsed(movies.select("id", "doc"), "doc", "_v")
+    base = parsed.select("id", J.member(F.col("_v"), "genre_ids").alias("g"))
     listed = F.try_variant_get(F.col("g"), "$", "array<variant>")
     if genre_map.count() <= BROADCAST_DIMENSION_LIMIT:
         from cinelake.functions.genres import name_map
