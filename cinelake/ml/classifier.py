@@ -87,11 +87,17 @@ def labels_of(model: PipelineModel) -> list[str]:
     return list(model.stages[5].getLabels())
 
 
-def save(model: PipelineModel, folder: str, settings: dict, losses: list[float]) -> str:
-    """Save pipeline (weights, vocabulary, labels, max_len) and its settings under a new attempt folder."""
+def save(model: PipelineModel, folder: str, settings: dict, losses: list[float],
+         predictions: DataFrame | None = None) -> str:
+    """Save pipeline (weights, vocabulary, labels, max_len) and its settings under a new attempt folder.
+
+    Held-out ``predictions`` made before saving may be kept beside the model.
+    """
     spark = SparkSession.getActiveSession()
     path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
     model.write().save(f"{path}/pipeline")
+    if predictions is not None:
+        predictions.write.mode("errorifexists").parquet(f"{path}/predictions")
     meta = {**settings, "labels": labels_of(model), "training_loss": losses}
     storage.write_text(spark, f"{path}/settings.json", json.dumps(meta))
     storage.write_text(spark, f"{path}/_COMPLETE", "")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinelake.ml import classifier as K
 from cinelake.ml import examples as X
 from cinelake.session import configure, run_folder, shared_root
-from cinelake.sources import tables
+from cinelake.sources import storage, tables
 from cinelake.sources.tables import read_table
 
 
@@ -45,52 +45,55 @@ def encode_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_and_save(ex: DataFrame, folder: str, settings: dict | None = None) -> tuple[str, DataFrame]:
-    """Fit on the training rows, save the model with its settings and loss; return (model path, test predictions)."""
+    """Fit on the training rows and save the model with its settings, loss and held-out predictions.
+
+    Returns the model folder and the predictions ``id, label, predicted`` read back from it.
+    """
     settings = {**K.DEFAULTS, **(settings or {})}
     spark = ex.sparkSession
     indexer = K.label_indexer(ex)
     model = K.fit(ex.where(~F.col("is_test")), indexer, settings["reg_param"], settings["max_iter"],
                   settings["max_len"])
-    path = K.save(model, f"{folder}/model", settings, K.loss_history(model))
     test = ex.where(F.col("is_test")).select("id", "text", "label")
-    pred_path = tables.write_version(K.predict(model, test).select("id", "label", "predicted"),
-                                     f"{folder}/predictions", 0)
-    predictions = spark.read.parquet(pred_path)
+    predictions = K.predict(model, test).select("id", "label", "predicted")
+    path = K.save(model, f"{folder}/model", settings, K.loss_history(model), predictions)
+    predictions = spark.read.parquet(f"{path}/predictions")
     tables.write_version(K.accuracy(predictions), f"{folder}/accuracy", 0)
     tables.write_version(K.report(predictions), f"{folder}/report", 0)
     return path, predictions
 
 
-def _trained(spark: SparkSession, root: str, job: str) -> tuple[str, DataFrame, DataFrame]:
-    folder = run_folder(spark, job)
-    ex = _split_examples(spark, root, folder)
-    path, predictions = train_and_save(ex, folder)
-    return path, predictions, ex
-
-
 def train_genre_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """``id, label, predicted`` for the held-out rows."""
-    _, predictions, _ = _trained(spark, root, "train_genre_classifier")
+    """Fit a fresh model; ``id, label, predicted`` for the held-out rows."""
+    folder = run_folder(spark, "train_genre_classifier")
+    _, predictions = train_and_save(_split_examples(spark, root, folder), folder)
     return predictions
 
 
+def _saved_predictions(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    path = ensure_model(spark, root)
+    return path, spark.read.parquet(f"{path}/predictions")
+
+
 def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    _, predictions, _ = _trained(spark, root, "holdout_accuracy")
+    """Accuracy of the saved model's held-out predictions."""
+    _, predictions = _saved_predictions(spark, root)
     return K.accuracy(predictions)
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    _, predictions, _ = _trained(spark, root, "classification_report")
+    """Per-class report of the saved model's held-out predictions."""
+    _, predictions = _saved_predictions(spark, root)
     return K.report(predictions)
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out predictions before saving and after loading the saved model afresh."""
-    path, predictions, ex = _trained(spark, root, "model_roundtrip")
+    """Held-out predictions made before saving, against those of the model loaded afresh from its folder."""
+    configure(spark)
+    path, predictions = _saved_predictions(spark, root)
     model, _ = K.load(path)
-    after = K.predict(model, ex.where(F.col("is_test")).select("id", "text")).select(
-        "id", F.col("predicted").alias("predicted_after")
-    )
+    test = X.split(_examples(spark, root)).where(F.col("is_test")).select("id", "text")
+    after = K.predict(model, test).select("id", F.col("predicted").alias("predicted_after"))
     return predictions.select("id", F.col("predicted").alias("predicted_before")).join(after, "id")
 
 
@@ -109,9 +112,9 @@ def tune_genre_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_home(spark: SparkSession, root: str) -> str:
-    """Stable model folder for a given set of input tables."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_root(spark)}/cinelake/genre_model/{digest}"
+    """Model folder for the current contents of the input tables (a new folder when they change)."""
+    inputs = [f"{root.rstrip('/')}/{name}.parquet" for name in ("catalog_media", "genre_map")]
+    return f"{shared_root(spark)}/cinelake/genre_model/{storage.fingerprint(spark, inputs)}"
 
 
 def ensure_model(spark: SparkSession, root: str) -> str:
@@ -120,16 +123,17 @@ def ensure_model(spark: SparkSession, root: str) -> str:
     found = K.find_complete(spark, home)
     if found is not None:
         return found
-    folder = f"{home}/build-{run_folder(spark, 'x').rsplit('/', 1)[-1]}"
+    folder = f"{home}/build-{uuid.uuid4().hex[:12]}"
     catalog, genre_map = read_table(spark, root, "catalog_media"), read_table(spark, root, "genre_map")
     from cinelake.plans.elt import export_catalog
 
     export_catalog(catalog, genre_map, f"{folder}/export")
     ex = tables.write_version(X.split(X.training_examples(catalog, genre_map)), f"{folder}/examples", 0)
-    path, _ = train_and_save(spark.read.parquet(ex), folder)
+    path, predictions = train_and_save(spark.read.parquet(ex), folder)
     # Publish the fitted model in the home folder, where later runs look for it.
     model, settings = K.load(path)
-    return K.save(model, home, {k: settings[k] for k in K.DEFAULTS}, settings.get("training_loss", []))
+    return K.save(model, home, {k: settings[k] for k in K.DEFAULTS}, settings.get("training_loss", []),
+                  predictions)
 
 
 def score_requests(model, requests: DataFrame) -> DataFrame:

@@ -43,3 +43,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times); changes when they change."""
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, hpath = _fs_path(spark, path)
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()[:16]

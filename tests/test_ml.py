@@ -64,3 +64,14 @@ def test_fit_beats_majority_and_reloads(spark, sf001, tmp_path):
     before = {r.id: r.predicted for r in preds.collect()}
     after = {r.id: r.predicted for r in K.predict(again, test).collect()}
     assert before == after
+
+
+def test_model_roundtrip_job_predicts_the_same(spark, sf001):
+    from cinelake.plans import learning
+
+    rows = learning.model_roundtrip(spark, sf001).collect()
+    labels = {r.label for r in learning.label_index(spark, sf001).collect()}
+    assert rows and all(r.predicted_before == r.predicted_after for r in rows)
+    assert {r.predicted_before for r in rows} <= labels
+    n_test = learning.train_test_split(spark, sf001).where("is_test").count()
+    assert learning.holdout_accuracy(spark, sf001).first().n_test == n_test == len(rows)
