@@ -52,7 +52,7 @@ def first_label(exported: Column) -> Column:
 def name_map(genre_table: DataFrame, id_col: str = "genre_id", name_col: str = "name") -> DataFrame:
     """One row holding the dimension as ``map<int,string>`` in column ``genre_names``.
 
-    Callers check the dimension's size before broadcasting this row.
+    Callers check the dimension's size before using this row as a scalar subquery.
     """
     return genre_table.agg(
         F.map_from_entries(

@@ -1,8 +1,8 @@
 """Catalog-level derived columns: resolved genres, genre values and release year.
 
-The genre dimension is small and fixed in practice, so it is normally attached
-to every catalog row as one broadcast ``map<int,string>`` and resolved inside
-the projection (no shuffle).  The broadcast happens only after counting the
+The genre dimension is small and fixed in practice, so it is normally read
+once as a scalar subquery holding a ``map<int,string>`` and resolved inside
+the projection (no join, no shuffle).  The broadcast happens only after counting the
 dimension; a dimension above the limit is resolved with an item-level join
 instead, which costs two shuffles but has no size bound.
 """
@@ -24,9 +24,8 @@ def with_resolved(catalog: DataFrame, genre_map: DataFrame, out: str = "resolved
                   limit: int = BROADCAST_DIMENSION_LIMIT) -> DataFrame:
     """Add ``out``: the row's genres resolved to names (see ``functions.genres.resolve``)."""
     if genre_map.count() <= limit:
-        names = F.broadcast(G.name_map(genre_map))
         return (
-            catalog.crossJoin(names)
+            catalog.withColumn("genre_names", G.name_map(genre_map).scalar())
             .withColumn(out, G.resolve(F.col("genres"), F.col("source"), F.col("genre_names")))
             .drop("genre_names")
         )

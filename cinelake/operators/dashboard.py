@@ -3,8 +3,8 @@
 Every panel is one small aggregate over the analysis frame built by
 ``operators.catalog.prepare``.  Aggregates run as partial (map-side) plus final
 aggregation, so the shuffled volume is one row per group per task.  Global
-bounds are a one-row aggregate joined back by broadcast, a size that cannot
-grow with the data.
+bounds are scalar subqueries: one-row aggregates evaluated once and used as
+values, with no join.
 """
 
 from __future__ import annotations
@@ -141,24 +141,29 @@ def top_genres_by_rating(selection: DataFrame, k: int = TOP_K) -> DataFrame:
     return _ranked(means.orderBy(*order).limit(k), order).select("rank", "genre", "n", "avg_rating")
 
 
-def _bounds(values: DataFrame, col: str) -> DataFrame:
-    """One row ``lo, hi`` (widened by 0.5 each way when all values are equal); no row when empty."""
-    s = values.agg(F.min(col).alias("lo0"), F.max(col).alias("hi0")).where(F.col("lo0").isNotNull())
+def _bounds(values: DataFrame, col: str):
+    """Scalar ``struct(lo, hi)``: widened by 0.5 each way when all values are equal; nulls when empty."""
+    s = values.agg(F.min(col).alias("lo0"), F.max(col).alias("hi0"))
     same = F.col("lo0") == F.col("hi0")
     return s.select(
-        F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0")).cast("double").alias("lo"),
-        F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")).cast("double").alias("hi"),
-    )
+        F.struct(
+            F.when(same, F.col("lo0") - 0.5).otherwise(F.col("lo0")).cast("double").alias("lo"),
+            F.when(same, F.col("hi0") + 0.5).otherwise(F.col("hi0")).cast("double").alias("hi"),
+        )
+    ).scalar()
 
 
 def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
     """Equal-width histogram ``bin, bin_lo, bin_hi, n`` with empty bins kept.
 
     Edges are ``lo + i*((hi-lo)/bins)`` with the last edge exactly ``hi``; bin b
-    holds ``e(b-1) <= x < e(b)`` and the last bin also holds ``hi``.
+    holds ``e(b-1) <= x < e(b)`` and the last bin also holds ``hi``.  The
+    bounds are one scalar subquery; counting is a partial aggregate per bin.
     """
-    bounds = _bounds(values, col).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    x, lo, hi, w = F.col(col), F.col("lo"), F.col("hi"), F.col("w")
+    bounds = _bounds(values, col)
+    lo, hi = bounds["lo"], bounds["hi"]
+    w = (hi - lo) / F.lit(float(bins))
+    x = F.col(col)
     guess = F.least(F.greatest(F.floor((x - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
     lower = lo + (guess - 1) * w
     upper = F.when(guess == bins, hi).otherwise(lo + guess * w)
@@ -168,15 +173,16 @@ def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
         .otherwise(guess)
     )
     counts = (
-        values.select(col).where(x.isNotNull())
-        .crossJoin(F.broadcast(bounds))
+        values.where(x.isNotNull())
         .select(exact.alias("bin"))
         .groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     )
-    edges = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi", "w").select(
-        F.col("bin").cast("int").alias("bin"),
-        (lo + (F.col("bin") - 1) * w).alias("bin_lo"),
-        F.when(F.col("bin") == bins, hi).otherwise(lo + F.col("bin") * w).alias("bin_hi"),
+    b = F.col("bin")
+    edges = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    edges = edges.where(lo.isNotNull()).select(
+        "bin",
+        (lo + (b - 1) * w).alias("bin_lo"),
+        F.when(b == bins, hi).otherwise(lo + b * w).alias("bin_hi"),
     )
     return (
         edges.join(F.broadcast(counts), "bin", "left")
@@ -195,42 +201,44 @@ def rating_kde(selection: DataFrame, points: int = KDE_POINTS, bins: int = DASHB
     when there are fewer than two ratings or all are equal.
     """
     stats = selection.agg(
-        F.count("rating").alias("n"),
-        F.stddev_samp("rating").alias("s"),
-        F.min("rating").alias("lo"),
-        F.max("rating").alias("hi"),
-    ).where((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
-    stats = stats.select(
-        "lo", "hi",
-        (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
-        ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w"),
-        ((F.col("hi") - F.col("lo")) / F.lit(float(points - 1))).alias("step"),
-    )
-    distinct = selection.groupBy("rating").agg(F.count(F.lit(1)).alias("c"))
+        F.struct(
+            F.count("rating").alias("n"),
+            F.stddev_samp("rating").alias("s"),
+            F.min("rating").alias("lo"),
+            F.max("rating").alias("hi"),
+        )
+    ).scalar()
+    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    h = stats["s"] * F.pow(n.cast("double"), F.lit(-0.2))
+    w = (hi - lo) / F.lit(float(bins))
+    step = (hi - lo) / F.lit(float(points - 1))
+    usable = (n >= 2) & (hi > lo)
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
 
-    def grid_x(k):
-        return F.when(k == points, F.col("hi")).otherwise(F.col("lo") + (k - 1) * F.col("step"))
+    def grid_x(k, lo_, hi_, step_):
+        return F.when(k == points, hi_).otherwise(lo_ + (k - 1) * step_)
 
-    contrib = distinct.crossJoin(F.broadcast(stats)).select(
+    # Scalars enter the kernel lambda as columns (subqueries cannot sit inside lambdas).
+    distinct = (
+        selection.groupBy("rating").agg(F.count(F.lit(1)).alias("c")).where(usable)
+        .withColumns({"_lo": lo, "_hi": hi, "_step": step, "_h": h})
+    )
+    contrib = distinct.select(
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(1), F.lit(points)),
-                lambda k: F.col("c") * F.exp(-0.5 * F.pow((grid_x(k) - F.col("rating")) / F.col("h"), 2)),
+                lambda k: F.col("c") * F.exp(-0.5 * F.pow(
+                    (grid_x(k, F.col("_lo"), F.col("_hi"), F.col("_step")) - F.col("rating")) / F.col("_h"), 2)),
             )
         ).alias("p", "kernel"),
-        "h", "w",
-    )
-    sums = contrib.groupBy("p").agg(F.sum("kernel").alias("ksum"), F.first("h").alias("h"), F.first("w").alias("w"))
-    return (
-        sums.crossJoin(F.broadcast(stats.select("lo", "hi", "step")))
-        .select(
-            (F.col("p") + 1).cast("int").alias("point"),
-            grid_x(F.col("p") + 1).alias("x"),
-            (F.col("w") / F.col("h") * F.lit(inv_sqrt_2pi) * F.col("ksum")).alias("y"),
-        )
-        .orderBy("point")
     )
+    sums = contrib.groupBy("p").agg(F.sum("kernel").alias("ksum"))
+    point = F.col("p") + 1
+    return sums.select(
+        point.cast("int").alias("point"),
+        grid_x(point, lo, hi, step).alias("x"),
+        (w / h * F.lit(inv_sqrt_2pi) * F.col("ksum")).alias("y"),
+    ).orderBy("point")
 
 
 def year_histogram(selection: DataFrame) -> DataFrame:
@@ -239,14 +247,14 @@ def year_histogram(selection: DataFrame) -> DataFrame:
     With a single year there is one bin holding every dated title.
     """
     dated = selection.where(F.col("year").isNotNull()).select("year")
-    span = dated.agg(F.min("year").alias("a"), F.max("year").alias("b")).where(F.col("a").isNotNull())
-    top_bin = F.greatest(F.col("a"), F.col("b") - 1)
+    span = dated.agg(F.struct(F.min("year").alias("a"), F.max("year").alias("b"))).scalar()
+    top_bin = F.greatest(span["a"], span["b"] - 1)
     counts = (
-        dated.crossJoin(F.broadcast(span))
-        .select(F.least(F.col("year"), top_bin).alias("year"))
+        dated.select(F.least(F.col("year"), top_bin).alias("year"))
         .groupBy("year").agg(F.count(F.lit(1)).alias("n"))
     )
-    years = span.select(F.explode(F.sequence(F.col("a"), top_bin)).alias("year"))
+    years = selection.sparkSession.range(1).where(span["a"].isNotNull()).select(
+        F.explode(F.sequence(span["a"], top_bin)).alias("year"))
     return (
         years.join(F.broadcast(counts), "year", "left")
         .select(F.col("year").cast("int"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

@@ -57,11 +57,11 @@ def _matches(titles: DataFrame, reqs: DataFrame) -> DataFrame:
 
 def _probes(titles: DataFrame, reqs: DataFrame) -> DataFrame:
     """``request_id, sel, year, m``: one probe per request and year inside its range and the catalog's."""
-    span = titles.agg(F.min("year").alias("y0"), F.max("year").alias("y1"))
-    lo = F.greatest(F.coalesce(F.col("year_lo"), F.col("y0")), F.col("y0"))
-    hi = F.least(F.coalesce(F.col("year_hi"), F.col("y1")), F.col("y1"))
+    span = titles.agg(F.struct(F.min("year").alias("y0"), F.max("year").alias("y1"))).scalar()
+    lo = F.greatest(F.coalesce(F.col("year_lo"), span["y0"]), span["y0"])
+    hi = F.least(F.coalesce(F.col("year_hi"), span["y1"]), span["y1"])
     years = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-    return reqs.crossJoin(F.broadcast(span)).select(
+    return reqs.select(
         "request_id", "sel", F.explode(years).alias("year"),
         F.coalesce(F.col("min_rating").cast("double"), F.lit(float("-inf"))).alias("m"),
     )

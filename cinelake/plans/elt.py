@@ -138,7 +138,7 @@ def enrich_genre_names(movies: DataFrame, genre_map: DataFrame) -> DataFrame:
             lambda e: F.when(J.is_integer(e), F.coalesce(F.try_element_at(names, J.as_type(e, "int")),
                                                           F.lit("Unknown"))).otherwise(F.lit("Unknown")),
         )
-        out = base.crossJoin(F.broadcast(name_map(genre_map))).select(
+        out = base.withColumn("genre_names", name_map(genre_map).scalar()).select(
             "id",
             F.when(F.col("g").isNull(), F.array().cast("array<string>"))
             .when(J.is_array(F.col("g")), mapped)
@@ -250,15 +250,13 @@ def daily_run(landed: DataFrame, topic: DataFrame, movies: DataFrame, shows: Dat
     spark = topic.sparkSession
     published = publish_pages(landed, f"{folder}/topic")
     fetched = spark.read.parquet(tables.version_folder(spark, f"{folder}/topic/published", 0))
-    last_seq = topic.agg(F.max("seq").alias("_max"))
+    last_seq = topic.agg(F.max("seq")).scalar()
     ordered = positions(
         fetched.select("run_id", "source", "page", "position", "value", "fetched_at"),
         [F.col("fetched_at"), F.col("run_id"), F.col("page"), F.col("position"), F.col("source")],
         out="_pos",
     )
-    appended = ordered.crossJoin(F.broadcast(last_seq)).select(
-        (F.coalesce(F.col("_max"), F.lit(0)) + F.col("_pos")).alias("seq"), "value"
-    )
+    appended = ordered.select((F.coalesce(last_seq, F.lit(0)) + F.col("_pos")).alias("seq"), "value")
     all_messages = topic.select("seq", "value").unionByName(appended)
     raw, _ = merge_topic(M.stored_documents(movies, shows), all_messages, f"{folder}/lake")
     del published
