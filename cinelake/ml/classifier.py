@@ -191,16 +191,25 @@ def sample_trials(n: int = TRIALS, seed: int = TUNE_SEED) -> list[dict]:
     return out
 
 
-def tune(train: DataFrame, indexer, trials: list[dict]) -> list[dict]:
-    """Fit each trial on a seeded 80% of ``train`` and score accuracy on the other 20%."""
+def tune(train: DataFrame, indexer, trials: list[dict], parallelism: int = TRIALS) -> list[dict]:
+    """Fit each trial on a seeded 80% of ``train`` and score accuracy on the other 20%.
+
+    Trials are independent Spark jobs, submitted from a few driver threads so
+    small fits share the cluster instead of running one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     bucket = hash_bucket(F.col("id"), "tune")
     inner = train.where(bucket >= VALIDATION_PERCENT)
     holdout = train.where(bucket < VALIDATION_PERCENT)
-    results = []
-    for t in trials:
+
+    def run(t: dict) -> dict:
         model = fit(inner, indexer, t["reg_param"], t["max_iter"], t["max_len"])
         acc = accuracy(predict(model, holdout)).first()["accuracy"]
-        results.append({**t, "accuracy": float(acc)})
+        return {**t, "accuracy": float(acc)}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, trials))
     best = max(results, key=lambda r: (r["accuracy"], -r["trial"]))
     for r in results:
         r["chosen"] = r["trial"] == best["trial"]

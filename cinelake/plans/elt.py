@@ -215,12 +215,8 @@ def normalize_lake_to_catalog(spark: SparkSession, root: str) -> DataFrame:
 def export_catalog(catalog: DataFrame, genre_map: DataFrame, folder: str) -> DataFrame:
     """Write the flat export; return the exported rows (empty when the catalog is)."""
     rows = csv_export.export_rows(catalog, genre_map)
-    path = csv_export.write_export(rows, folder)
-    if path is None:
-        return rows
-    return catalog.sparkSession.read.parquet(
-        tables.write_version(rows, f"{folder}_rows", 0)
-    )
+    csv_export.write_export(rows, folder)
+    return rows
 
 
 def export_catalog_csv(spark: SparkSession, root: str) -> DataFrame:

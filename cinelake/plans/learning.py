@@ -87,6 +87,14 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
     return K.report(predictions)
 
 
+def training_loss(spark: SparkSession, root: str) -> DataFrame:
+    """``iteration, loss``: the training objective per iteration of the saved model's fit."""
+    configure(spark)
+    _, settings = K.load(ensure_model(spark, root))
+    losses = settings.get("training_loss", [])
+    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "iteration int, loss double")
+
+
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions made before saving, against those of the model loaded afresh from its folder."""
     configure(spark)

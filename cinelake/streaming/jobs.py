@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from cinelake.operators import merge as M
 from cinelake.schemas import LANDED_DDL, RAW_DDL, REQUESTS_DDL, TOPIC_DDL
 from cinelake.sources import pages as P
+from cinelake.sources.pages import PAGE_KEY
 from cinelake.sources import tables
 from cinelake.sources import topic as T
 from cinelake.streaming.runner import file_stream, run_bounded
 
 PUBLISHED_DDL = "run_id bigint, source string, page int, position int, raw_id bigint, value string"
-PAGE_KEY = ["run_id", "source", "page"]
 INDEX_DDL = "run_id bigint, source string, page int, n_records bigint"
 
 
