@@ -11,7 +11,9 @@ from cinelake.schemas import EXPORT_DDL, MEDIA_COLUMNS
 from cinelake.sources import tables
 
 # RFC 4180 quoting: fields with commas, quotes or line breaks are quoted and quotes doubled.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# Spark's writer trims surrounding white space unless told not to; values must survive as they are.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
