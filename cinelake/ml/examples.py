@@ -21,7 +21,7 @@ MAX_LEN = 256
 PAD, START, END, UNSEEN = 0, 1, 2, 3
 FIRST_TOKEN_ID = 4
 # Largest vocabulary joined to tokens by broadcast; larger ones use a shuffle join.
-BROADCAST_VOCAB_LIMIT = 2_000_000
+BROADCAST_VOCAB_LIMIT = 500_000
 
 
 def _part(c: Column) -> Column:
