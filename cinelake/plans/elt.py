@@ -91,17 +91,19 @@ def merge_topic(stored: DataFrame, topic: DataFrame, folder: str, version: int =
     Returns the written raw table and the per-source stats, both read back.
     """
     spark = topic.sparkSession
-    # Accepted messages feed both the set of touched keys and the field rows; keep one decoded copy.
-    messages = T.accepted(topic).persist()
+    # The quarantine, the touched keys, the field rows and the counts all read the routed
+    # messages; keep one decoded copy instead of parsing the topic for each of them.
+    decoded = T.routed(topic).persist()
+    messages = T.accepted_of(decoded)
     try:
-        tables.write_version(T.quarantined(topic), f"{folder}/quarantine_messages", version)
+        tables.write_version(T.quarantined_of(decoded), f"{folder}/quarantine_messages", version)
         raw_path = tables.write_version(
             M.patch_merge(stored, messages), f"{folder}/raw", version, partition_by=["source"]
         )
         merged = spark.read.parquet(raw_path)
         stats_path = tables.write_version(M.upsert_stats(merged, messages), f"{folder}/raw_stats", version)
     finally:
-        messages.unpersist()
+        decoded.unpersist()
     raw = merged.select("source", "id", "doc", "last_seq", "field_seq")
     return raw, spark.read.parquet(stats_path)
 

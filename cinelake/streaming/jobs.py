@@ -35,10 +35,15 @@ def topic_to_lake_sink(folder: str):
         if tables.version_folder(spark, raw_root, version) is not None:
             return
         current = tables.read_version(spark, raw_root, version=tables.latest_version(spark, raw_root))
-        tables.write_version(T.quarantined(batch), f"{folder}/quarantine", version)
-        merged = M.patch_merge(current.select("source", "id", "doc", "last_seq", "field_seq"), T.accepted(batch))
-        tables.write_version(merged.select("source", "id", "doc", "last_seq", "field_seq"), raw_root, version,
-                             partition_by=["source"])
+        decoded = T.routed(batch).persist()
+        try:
+            tables.write_version(T.quarantined_of(decoded), f"{folder}/quarantine", version)
+            merged = M.patch_merge(current.select("source", "id", "doc", "last_seq", "field_seq"),
+                                   T.accepted_of(decoded))
+            tables.write_version(merged.select("source", "id", "doc", "last_seq", "field_seq"), raw_root, version,
+                                 partition_by=["source"])
+        finally:
+            decoded.unpersist()
 
     return sink
 
