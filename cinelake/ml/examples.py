@@ -22,6 +22,8 @@ PAD, START, END, UNSEEN = 0, 1, 2, 3
 FIRST_TOKEN_ID = 4
 # Largest vocabulary joined to tokens by broadcast; larger ones use a shuffle join.
 BROADCAST_VOCAB_LIMIT = 500_000
+# Largest label set numbered in one window task and joined to examples by broadcast.
+SMALL_LABEL_LIMIT = 10_000
 
 
 def _part(c: Column) -> Column:
@@ -52,13 +54,16 @@ def split(examples: DataFrame, seed: int | str = SPLIT_SEED, test_percent: int =
 def label_index(examples: DataFrame) -> DataFrame:
     """``label, label_index``: distinct labels numbered 0..k-1 in code-point order.
 
-    The labels are the genre vocabulary (tens of rows after a partial
-    aggregation), so numbering them in one ordered window is cheap.
+    The labels are the genre vocabulary, usually tens of rows after a partial
+    aggregation; a counted set that small is numbered in one ordered window,
+    a larger one by the distributed sort of ``positions``.
     """
     labels = examples.select("label").distinct()
-    return labels.select(
-        "label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("label_index")
-    )
+    if labels.count() <= SMALL_LABEL_LIMIT:
+        number = F.row_number().over(Window.orderBy("label"))
+        return labels.select("label", (number - 1).cast("int").alias("label_index"))
+    ranked = positions(labels, [F.col("label").asc()], out="_pos")
+    return ranked.select("label", (F.col("_pos") - 1).cast("int").alias("label_index"))
 
 
 def vocabulary(train: DataFrame) -> DataFrame:
@@ -77,6 +82,7 @@ def encode(examples: DataFrame, vocab: DataFrame, labels: DataFrame, max_len: in
     items = cut.select("id", F.posexplode("tok").alias("pos", "token"))
     if vocab.count() <= BROADCAST_VOCAB_LIMIT:
         vocab = F.broadcast(vocab)
+    small_labels = F.broadcast(labels) if labels.count() <= SMALL_LABEL_LIMIT else labels
     ids = (
         items.join(vocab, "token", "left")
         .groupBy("id")
@@ -92,7 +98,7 @@ def encode(examples: DataFrame, vocab: DataFrame, labels: DataFrame, max_len: in
     return (
         examples.select("id", "label")
         .join(ids, "id", "left")
-        .join(F.broadcast(labels), "label", "left")
+        .join(small_labels, "label", "left")
         .select(
             "id",
             input_ids.cast("array<int>").alias("input_ids"),

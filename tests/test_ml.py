@@ -75,3 +75,12 @@ def test_model_roundtrip_job_predicts_the_same(spark, sf001):
     assert {r.predicted_before for r in rows} <= labels
     n_test = learning.train_test_split(spark, sf001).where("is_test").count()
     assert learning.holdout_accuracy(spark, sf001).first().n_test == n_test == len(rows)
+
+
+def test_label_numbering_same_for_window_and_distributed_sort(spark, monkeypatch):
+    rows = [(str(i), "t", lab) for i, lab in enumerate(["b", "a", "Unknown", "b", "é", "A", "a"])]
+    ex = spark.createDataFrame(rows, "id string, text string, label string")
+    small = sorted(map(tuple, X.label_index(ex).collect()))
+    monkeypatch.setattr(X, "SMALL_LABEL_LIMIT", 0)
+    large = sorted(map(tuple, X.label_index(ex).collect()))
+    assert small == large == [("A", 0), ("Unknown", 1), ("a", 2), ("b", 3), ("é", 4)]
