@@ -44,13 +44,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test), a fresh folder is made under
-    /tmp and registered as the checkpoint folder, so later calls agree.
+    When a local-mode session names none (a test), a fresh folder is made
+    under /tmp and registered as the checkpoint folder, so later calls agree.
+    A cluster session must name one: a machine-local folder would not be seen
+    by other executors and would not survive losing this machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
