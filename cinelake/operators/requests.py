@@ -13,8 +13,8 @@ every title it selects would cost requests x titles; instead:
   one window per ``(selection, year)`` ordered by rating descending, and a
   probe reads the running totals of every cell at or above its threshold.
 * Top titles use the fact that a title in a request's top five is in the top
-  five of its own ``(genre set, year)`` cell, so only those candidates are
-  joined to the requests.
+  five of its own ``(genre set, year)`` cell and of its ``(selection, year)``,
+  so at most five candidates per probe are joined to the requests.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 TOP_K = 5
 ANY = "*"
+# Most probes of one sweep key handled by one window task.
+PROBES_PER_SLICE = 200_000
 
 
 def _titles(prepared: DataFrame) -> DataFrame:
@@ -67,18 +69,49 @@ def _probes(titles: DataFrame, reqs: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(cells: DataFrame, probes: DataFrame, keys: list[str]) -> DataFrame:
-    """Probe rows with ``rc, rs``: totals of the cells sharing ``keys`` whose rating is >= the probe's ``m``."""
-    c = cells.select(*keys, F.col("rating").alias("r"), F.lit(0).alias("kind"), "c", "s",
-                     F.lit(None).cast("bigint").alias("request_id"))
-    p = probes.select(*keys, F.col("m").alias("r"), F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("c"),
-                      F.lit(0.0).alias("s"), "request_id")
-    w = Window.partitionBy(*keys).orderBy(F.col("r").desc(), F.col("kind").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+def _sweep(cells: DataFrame, probes: DataFrame, keys: list[str], n_requests: int) -> DataFrame:
+    """Probe rows with ``rc, rs``: totals of the cells sharing ``keys`` whose rating is >= the probe's ``m``.
+
+    One key can carry a large share of all probes (a selection that many
+    requests ask for).  A key has at most one probe per request, so with no
+    more than ``PROBES_PER_SLICE`` requests one window per key is enough.
+    Otherwise each key's probes are counted and dealt by request id over
+    ``ceil(n / PROBES_PER_SLICE)`` slices; the key's cells, one row per
+    distinct rating, are copied into every slice, so no window task holds
+    more than a slice of probes.
+    """
+    order = [F.col("r").desc(), F.col("kind").asc()]
+    frame = (Window.unboundedPreceding, Window.currentRow)
+    if n_requests <= PROBES_PER_SLICE:
+        c = cells.select(*keys, F.col("rating").alias("r"), F.lit(0).alias("kind"), "c", "s",
+                         F.lit(None).cast("bigint").alias("request_id"))
+        p = probes.select(*keys, F.col("m").alias("r"), F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("c"),
+                          F.lit(0.0).alias("s"), "request_id")
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
+        return (
+            c.unionByName(p)
+            .select("*", F.sum("c").over(w).alias("rc"), F.sum("s").over(w).alias("rs"))
+            .where(F.col("kind") == 1)
+        )
+    slices = probes.groupBy(*keys).agg(
+        (F.floor((F.count(F.lit(1)) - 1) / F.lit(PROBES_PER_SLICE)) + 1).cast("int").alias("_k")
+    )
+    c = cells.join(slices, keys).select(
+        *keys, F.col("rating").alias("r"), F.lit(0).alias("kind"), "c", "s",
+        F.lit(None).cast("bigint").alias("request_id"),
+        F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_slice"),
+    )
+    p = probes.join(slices, keys).select(
+        *keys, F.col("m").alias("r"), F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("c"),
+        F.lit(0.0).alias("s"), "request_id",
+        F.pmod(F.xxhash64("request_id"), F.col("_k").cast("bigint")).cast("int").alias("_slice"),
+    )
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*frame)
     return (
         c.unionByName(p)
         .select("*", F.sum("c").over(w).alias("rc"), F.sum("s").over(w).alias("rs"))
         .where(F.col("kind") == 1)
+        .drop("_slice")
     )
 
 
@@ -90,7 +123,7 @@ def kpis_per_request(prepared: DataFrame, requests: DataFrame) -> DataFrame:
         base.join(_matches(titles, reqs), "dkey")
         .groupBy("sel", "year", "rating").agg(F.sum("c").alias("c"), F.sum("s").alias("s"))
     )
-    hits = _sweep(cells, _probes(titles, reqs), ["sel", "year"])
+    hits = _sweep(cells, _probes(titles, reqs), ["sel", "year"], reqs.count())
     per = hits.groupBy("request_id").agg(
         F.sum("rc").alias("n"), F.sum("rs").alias("total"),
         F.min(F.when(F.col("rc") > 0, F.col("year"))).alias("year_min"),
@@ -122,7 +155,7 @@ def top_genres_per_request(prepared: DataFrame, requests: DataFrame, k: int = TO
     )
     genres_present = cells.select("sel", "year", "genre").distinct()
     probes = _probes(titles, reqs).join(genres_present, ["sel", "year"])
-    hits = _sweep(cells, probes, ["sel", "year", "genre"])
+    hits = _sweep(cells, probes, ["sel", "year", "genre"], reqs.count())
     per = (
         hits.groupBy("request_id", "genre").agg(F.sum("rc").alias("n"), F.sum("rs").alias("total"))
         .where(F.col("n") > 0)
@@ -142,10 +175,15 @@ def top_titles_per_request(prepared: DataFrame, requests: DataFrame, k: int = TO
     titles, reqs = _titles(prepared), _requests(requests)
     order = [F.col("rating").desc(), F.col("id").asc()]
     cell_rank = F.row_number().over(Window.partitionBy("dkey", "year").orderBy(*order))
+    # The titles passing a rating threshold are a prefix of this order, so a
+    # request's top k within one (selection, year) are among that pair's top k.
+    sel_rank = F.row_number().over(Window.partitionBy("sel", "year").orderBy(*order))
     candidates = (
         titles.select("dkey", "year", "rating", "id", cell_rank.alias("_r"))
         .where(F.col("_r") <= k)
         .join(_matches(titles, reqs), "dkey")
+        .select("sel", "year", "rating", "id", sel_rank.alias("_r"))
+        .where(F.col("_r") <= k)
         .select("sel", "year", "rating", "id")
     )
     probes = _probes(titles, reqs)
