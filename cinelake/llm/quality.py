@@ -148,6 +148,20 @@ def score_documents(docs: DataFrame, model: QualityModel | None, threshold: floa
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def good_documents(docs: DataFrame, model: QualityModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score at least ``threshold``; without a model, all rows."""
+    prepare(docs.sparkSession)
+    if model is None:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.array([features(t or "") for t in batch.column("text").to_pylist()], float).reshape(-1, FEATURES)
+            yield batch.filter(pa.array(model.score(rows) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document."""
     docs = read(spark, tables_dir, "documents")
