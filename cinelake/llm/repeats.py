@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import Rolling, chunked, mix, prepare, read, texts, written
+from cinelake.llm.common import Rolling, among, chunked, mix, prepare, read, texts, written
 
 BLOCKS = (160, 16, 1)  # windows in a block, pass by pass; each size divides the one before
 CHUNK_BYTES = 16 << 20
@@ -143,7 +143,7 @@ def _answer(table: pa.Table) -> pa.Table:
     out = []
     for row in rows:
         asked = np.frombuffer(row["cores"], np.uint64)
-        ours = [asked[np.isin(asked, x)].tobytes() for x in (equal, divided)]
+        ours = [asked[among(asked, x)].tobytes() for x in (equal, divided)]
         if any(ours):
             out.append((row["chunk"], *ours))
     columns = list(zip(*out, strict=True)) or [[], [], []]
@@ -168,7 +168,7 @@ def _finish(data: bytes, covered: np.ndarray, window: int) -> tuple[int, int, st
 
 def _settle(level: int, window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        equal, divided = (np.frombuffer(b"".join(answers[c].to_pylist()), np.uint64) for c in ("equal", "divided"))
+        equal, divided = (np.sort(np.frombuffer(b"".join(answers[c].to_pylist()), np.uint64)) for c in ("equal", "divided"))
         out = []
         for row in _rows(table.select(["doc_id", "text", "covered", "blocks"])):
             data = row["text"].encode()
@@ -177,8 +177,8 @@ def _settle(level: int, window: int) -> Callable[[pa.Table, pa.Table], pa.Table]
             rest = blocks[:0]
             if len(blocks) and len(answers):
                 cores, _ = _keys(data, blocks, level, window)
-                covered = np.concatenate([covered, blocks[np.isin(cores, equal)][:, 2:]])
-                rest = blocks[np.isin(cores, divided)]
+                covered = np.concatenate([covered, blocks[among(cores, equal)][:, 2:]])
+                rest = blocks[among(cores, divided)]
             if len(rest):
                 parts = _divide(rest, BLOCKS[level], BLOCKS[level + 1])
                 out.append((row["doc_id"], len(data), None, None, None, row["text"], covered.tobytes(), parts.tobytes()))
