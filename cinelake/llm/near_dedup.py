@@ -5,9 +5,10 @@ in a circle, a second one fills the circle with distinct numbers. Coordinate k o
 found at the set's positions after turning the circle by k, so two permutations serve all coordinates. Bands of the
 signature put similar sets into common buckets; candidate pairs are confirmed on the full shingle sets.
 
-Equal sets are one class from the start. In each bucket all members are compared with one hub; after that only members
-that still belong to different groups are compared with each other, so a large group of near copies costs one
-comparison for each member and no link between groups is lost.
+Equal sets are one class from the start. In each bucket all members are compared with one hub. Members that are still
+apart from their bucket's first group then meet other hubs of it, until a round finds no link. Only what is apart after
+that is compared in full, so large groups of near copies cost a few comparisons for each member and no link between
+groups is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.common import lower_ascii, mix, prepare, read, texts, word_hashes, written
@@ -28,7 +29,7 @@ BANDS, ROWS = 48, 6
 CIRCLE = 1 << 18
 # One bit of each of 256 coordinates estimates the similarity to within 0.04 (one standard deviation).
 SKETCH = 256
-SLACK = 0.25
+SLACK = 0.2
 
 _SIGNED = "doc_id long, n_shingles long, set_id array<long>, sketch array<long>, bands array<long>"
 
@@ -142,30 +143,38 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     members = alone.select("doc_id", F.explode("bands").alias("bucket"))
     hubs = written(
         members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "near-hubs")
-    shared = written(members.join(hubs, "bucket").where("doc_id != hub"), "near-shared")
+    shared = written(members.join(hubs, "bucket"), "near-shared")
     facts = written(
-        alone.join(shared.select("doc_id").union(hubs.select("hub")).distinct(), "doc_id", "left_semi")
+        alone.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", "n_shingles", "sketch"), "near-facts")
 
-    def promising(pairs: DataFrame) -> DataFrame:
-        """Pairs whose set sizes allow the similarity and whose sketches do not rule it out."""
+    def similar(n_a: str, sketch_a: str, n_b: str, sketch_b: str) -> Column:
+        """Whether two set sizes allow the similarity and the sketches do not rule it out."""
+        differ = sum(F.bit_count(F.col(sketch_a)[i].bitwiseXOR(F.col(sketch_b)[i])) for i in range(SKETCH // 64))
+        return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (1 - 2 * differ / SKETCH >= percent / 100 - SLACK)
+
+    def linked(pairs: DataFrame) -> DataFrame:
         one, other = (facts.toDF(x, f"n_{x}", f"sketch_{x}") for x in "ab")
-        differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-        return (
-            pairs.distinct().join(one, "a").join(other, "b")
-            .where((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (1 - 2 * differ / SKETCH >= percent / 100 - SLACK))
-            .select("a", "b"))
-
-    links = _links(promising(shared.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))), rows, words, percent)
-    groups = components(links)
-    apart = shared.join(groups, F.col("doc_id") == F.col("id"), "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-    mixed = written(
-        apart.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket"), "near-mixed")
-    apart = written(apart.join(mixed, "bucket"), "near-apart")
-    rest = (
-        apart.toDF("bucket", "a", "group_a").join(apart.toDF("bucket", "b", "group_b"), "bucket")
-        .where("group_a < group_b").select("a", "b"))
-    more = _links(promising(rest), rows, words, percent)
+        hopeful = pairs.where("a != b").distinct().join(one, "a").join(other, "b").where(similar("n_a", "sketch_a", "n_b", "sketch_b"))
+        return _links(hopeful.select("a", "b"), rows, words, percent)
+
+    links = linked(shared.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
+    for turn in itertools.count():
+        groups = components(links)
+        labelled = shared.join(groups, F.col("doc_id") == F.col("id"), "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+        mixed = written(labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").drop("high"), "near-mixed")
+        apart = written(labelled.join(mixed, "bucket"), "near-apart")
+        hubs = written(
+            apart.where("group = low").groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(turn))).alias("a")), "near-hubs")
+        more = linked(apart.where("group > low").join(hubs, "bucket").select("a", F.col("doc_id").alias("b")))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+
+    apart = written(apart.join(facts, "doc_id").select("bucket", "doc_id", "group", "n_shingles", "sketch"), "near-rest")
+    one, other = (apart.toDF("bucket", x, f"group_{x}", f"n_{x}", f"sketch_{x}") for x in "ab")
+    rest = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("group_a") < F.col("group_b")) & similar("n_a", "sketch_a", "n_b", "sketch_b"))
+    more = _links(rest.select("a", "b").distinct(), rows, words, percent)
     if not more.isEmpty():
         groups = components(links.union(more))
     return (
