@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.text import strip_space
 
 UNKNOWN = "Unknown"
-ASCII_DIGITS = r"^[0-9]+$"
+ASCII_DIGITS = r"\A[0-9]+\z"
 
 
 def resolve(genres: Column, source: Column, names: Column) -> Column:

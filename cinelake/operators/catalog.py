@@ -16,14 +16,13 @@ from cinelake.functions import genres as G
 from cinelake.functions.dates import release_year
 from cinelake.functions.text import strip_space
 
-# Largest genre dimension attached to rows as a broadcast map.
-BROADCAST_DIMENSION_LIMIT = 100_000
+# Largest genre dimension attached to rows as a broadcast map, which is searched entry by entry.
+BROADCAST_DIMENSION_LIMIT = 1_000
 
 
-def with_resolved(catalog: DataFrame, genre_map: DataFrame, out: str = "resolved",
-                  limit: int = BROADCAST_DIMENSION_LIMIT) -> DataFrame:
+def with_resolved(catalog: DataFrame, genre_map: DataFrame, out: str = "resolved") -> DataFrame:
     """Add ``out``: the row's genres resolved to names (see ``functions.genres.resolve``)."""
-    if genre_map.count() <= limit:
+    if genre_map.count() <= BROADCAST_DIMENSION_LIMIT:
         return (
             catalog.withColumn("genre_names", G.name_map(genre_map).scalar())
             .withColumn(out, G.resolve(F.col("genres"), F.col("source"), F.col("genre_names")))
@@ -97,7 +96,7 @@ def title_genres(catalog: DataFrame, genre_map: DataFrame) -> DataFrame:
 
 def genre_options(catalog: DataFrame, genre_map: DataFrame) -> DataFrame:
     """Sorted distinct trimmed genre items (an item empty after trimming gives '')."""
-    resolved = with_resolved(catalog.select("genres", "source"), genre_map)
+    resolved = with_resolved(catalog.select("id", "genres", "source"), genre_map)
     return (
         resolved.select(F.explode("resolved").alias("g"))
         .select(strip_space(F.col("g")).alias("genre"))

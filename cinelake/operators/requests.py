@@ -40,7 +40,7 @@ def _requests(requests: DataFrame) -> DataFrame:
                                                    lambda g: g.isNotNull())))
     return requests.select(
         "request_id", "min_rating", "year_lo", "year_hi", chosen.alias("gset"),
-        F.when(F.size(chosen) == 0, F.lit(ANY)).otherwise(F.to_json(chosen)).alias("sel"),
+        F.when(F.coalesce(F.size("genres"), F.lit(0)) <= 0, F.lit(ANY)).otherwise(F.to_json(chosen)).alias("sel"),
     )
 
 

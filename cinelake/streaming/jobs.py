@@ -14,7 +14,7 @@ from cinelake.operators import merge as M
 from cinelake.schemas import LANDED_DDL, RAW_DDL, REQUESTS_DDL, TOPIC_DDL
 from cinelake.sources import pages as P
 from cinelake.sources.pages import PAGE_KEY
-from cinelake.sources import tables
+from cinelake.sources import storage, tables
 from cinelake.sources import topic as T
 from cinelake.streaming.runner import file_stream, run_bounded
 
@@ -70,7 +70,12 @@ def publish_pages_sink(folder: str, topic_folder: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pub_root, pages_root, index_root = f"{folder}/published", f"{folder}/pages", f"{folder}/index"
-        if tables.version_folder(spark, pub_root, batch_id) is not None:
+        topic = f"{topic_folder}/batch={batch_id}"
+        published = tables.version_folder(spark, pub_root, batch_id)
+        if published is not None:
+            # A replay: the records are stored, but writing them to the topic may have failed.
+            if not storage.exists(spark, f"{topic}/_SUCCESS"):
+                T.write_topic(spark.read.parquet(published), topic)
             return
         landed = batch.select("run_id", "source", "page", "status", "fetched_at", "body").distinct()
         tables.write_version(landed, pages_root, batch_id)
@@ -86,7 +91,7 @@ def publish_pages_sink(folder: str, topic_folder: str):
         chosen = stored.join(newly, PAGE_KEY, "left_semi")
         records = P.tag_records(P.page_records(chosen)).drop("fetched_at")
         path = tables.write_version(records, pub_root, batch_id)
-        T.write_topic(spark.read.parquet(path), f"{topic_folder}/batch={batch_id}")
+        T.write_topic(spark.read.parquet(path), topic)
 
     return sink
 

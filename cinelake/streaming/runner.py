@@ -15,19 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>.parquet`` or parts) in ``folder``."""
+    """Stream the Parquet files of ``table`` in ``folder``: ``<table>*.parquet``, each a file or a folder of part files."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     )
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """A Kafka topic from the earliest uncommitted offset, as ``seq, partition_id, published_at, value``.
 
-    ``seq`` orders messages by broker timestamp, then partition and offset.
+    ``seq`` orders messages by broker time in milliseconds, then by the low bits of offset and partition.
     Needs the Kafka connector on the cluster's classpath.
     """
     from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
         .load()
     )
     return raw.select(
-        (F.unix_micros("timestamp") * F.lit(1 << 10) + F.col("partition")).alias("seq"),
+        (F.unix_millis("timestamp") * (1 << 22) + F.col("offset") % (1 << 16) * (1 << 6) + F.col("partition") % (1 << 6)).alias("seq"),
         F.col("partition").alias("partition_id"),
         F.col("timestamp").alias("published_at"),
         F.col("value").cast("string").alias("value"),

@@ -3,6 +3,7 @@
 import json
 
 import duckdb
+import pytest
 
 from cinelake.operators import merge as M
 from cinelake.plans import elt
@@ -42,3 +43,30 @@ def test_publish_pages_out_of_order(spark, sf001, tmp_path):
     got = jobs.stream_publish_pages(spark, str(tables_dir), str(tmp_path / "state"), runs=2).collect()
     want = elt.publish_landed_pages(spark, sf001).collect()
     assert as_json_rows(got, 5) == as_json_rows(want, 5)
+
+
+def test_tables_saved_as_folders_are_streamed_whole(spark, sf001, tmp_path):
+    for table in ("landed_pages", "topic_messages"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/tables/{table}.parquet")
+    got = jobs.stream_publish_pages(spark, f"{tmp_path}/tables", f"{tmp_path}/pages", runs=1).collect()
+    assert as_json_rows(got, 5) == as_json_rows(elt.publish_landed_pages(spark, sf001).collect(), 5)
+
+
+def test_a_failed_topic_write_is_made_up_for(spark, sf001, tmp_path, monkeypatch):
+    write, failures = jobs.T.write_topic, [True]
+
+    def fail_once(*args):
+        if failures:
+            failures.pop()
+            raise OSError("topic is away")
+        write(*args)
+
+    monkeypatch.setattr(jobs.T, "write_topic", fail_once)
+    sink = jobs.publish_pages_sink(f"{tmp_path}/state", f"{tmp_path}/topic")
+    pages = read_table(spark, sf001, "landed_pages")
+    with pytest.raises(OSError):
+        sink(pages, 0)
+    sink(pages, 0)
+    sink(pages, 0)
+    want = elt.publish_landed_pages(spark, sf001)
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/topic").select("value").collect()) == sorted(r.value for r in want.select("value").collect())
