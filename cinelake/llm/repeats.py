@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.common import Rolling, among, chunked, mix, prepare, read, texts, written
 
 BLOCKS = (160, 16, 1)  # windows in a block, pass by pass; each size divides the one before
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 SEGMENT = 1 << 20      # bytes of a long text hashed at once
 
 _ASKED = "chunk int, bucket int, cores binary, wholes binary, times binary"
@@ -94,8 +94,21 @@ def _keys(data: bytes, blocks: np.ndarray, level: int, window: int) -> tuple[np.
     return cores, mix(_hashes(data, start, end) + cut) | np.uint64(1)
 
 
-def _blocks(row: dict, data: bytes, window: int) -> np.ndarray:
-    return _anchors(data, window) if row["blocks"] is None else np.frombuffer(row["blocks"], np.int64).reshape(-1, 4)
+def _blocks(row: dict, data: bytes, level: int, window: int) -> np.ndarray:
+    """The blocks of a pass: all of the text's in the first one, then the parts of those still open."""
+    if row["blocks"] is None:
+        return _anchors(data, window)
+    return _divide(np.frombuffer(row["blocks"], np.int32).reshape(-1, 4).astype(np.int64), BLOCKS[level - 1], BLOCKS[level])
+
+
+def _joined(covered: np.ndarray) -> np.ndarray:
+    """Ranges of windows, first and last, in order and without gaps between neighbours."""
+    covered = covered[np.argsort(covered[:, 0])]
+    if not len(covered):
+        return covered
+    last = np.maximum.accumulate(covered[:, 1])
+    new = np.flatnonzero(np.concatenate([[True], covered[1:, 0] > last[:-1] + 1]))
+    return np.stack([covered[new, 0], last[np.append(new[1:], len(covered)) - 1]], axis=1)
 
 
 def _merged(cores: np.ndarray, wholes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,7 +132,7 @@ def _ask(level: int, window: int, buckets: int) -> Callable[[pa.Table], pa.Table
         found = []
         for row in _rows(table.select(["text", "blocks"])):
             data = row["text"].encode()
-            if len(blocks := _blocks(row, data, window)):
+            if len(blocks := _blocks(row, data, level, window)):
                 found.append(_keys(data, blocks, level, window))
         cores, wholes = (np.concatenate(x) for x in zip(*found, strict=True)) if found else [np.zeros(0, np.uint64)] * 2
         cores, wholes, times = _merged(cores, wholes, np.ones(len(cores), np.uint8))
@@ -172,16 +185,15 @@ def _settle(level: int, window: int) -> Callable[[pa.Table, pa.Table], pa.Table]
         out = []
         for row in _rows(table.select(["doc_id", "text", "covered", "blocks"])):
             data = row["text"].encode()
-            blocks = _blocks(row, data, window)
-            covered = np.frombuffer(row["covered"] or b"", np.int64).reshape(-1, 2)
+            blocks = _blocks(row, data, level, window)
+            covered = np.frombuffer(row["covered"] or b"", np.int32).reshape(-1, 2).astype(np.int64)
             rest = blocks[:0]
             if len(blocks) and len(answers):
                 cores, _ = _keys(data, blocks, level, window)
                 covered = np.concatenate([covered, blocks[among(cores, equal)][:, 2:]])
                 rest = blocks[among(cores, divided)]
             if len(rest):
-                parts = _divide(rest, BLOCKS[level], BLOCKS[level + 1])
-                out.append((row["doc_id"], len(data), None, None, None, row["text"], covered.tobytes(), parts.tobytes()))
+                out.append((row["doc_id"], len(data), None, None, None, row["text"], _joined(covered).astype(np.int32).tobytes(), rest.astype(np.int32).tobytes()))
             else:
                 out.append((row["doc_id"], len(data), *_finish(data, covered, window), None, None, None))
         types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.binary()] * 2
