@@ -1,8 +1,9 @@
 """Finding licences by comparing passages with licence templates.
 
 A passage is a line, a paragraph or a whole text. It is normalised to lower-case words and compared with a template by
-the Dice coefficient of their sets of word pairs. Two sets whose sizes differ too much cannot be similar, so a
-passage's length alone rules out most templates, and nearly all passages, before any pair is built.
+the Dice coefficient of their sets of word pairs. Two sets whose sizes differ too much cannot be similar, so
+passages that are too short for any template are left out before pairs are built, and the number of a passage's pairs
+decides which templates it is compared with.
 """
 
 from __future__ import annotations
