@@ -1,11 +1,11 @@
 """The genre model: an MLlib pipeline from text to one label.
 
 Stages: a SQL step that tokenizes the text and keeps its first ``max_len - 2``
-tokens (so the cut travels with the saved model), a vocabulary
-(``CountVectorizer``), IDF weights, the label numbering (fitted on all
-examples, so every label has an index), multinomial logistic regression and
-the mapping from index back to label.  Executors compute features and
-gradients; the driver only holds coefficients.
+tokens (so the cut travels with the saved model), hashed token counts, IDF
+weights, multinomial logistic regression and the mapping from index back to
+label.  Every token counts, however rare, and no vocabulary passes the driver:
+the full vocabulary is saved as a table beside the model.  Executors compute
+features and gradients; the driver only holds coefficients.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ import json
 import random
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +24,8 @@ from cinelake.functions.text import TOKEN_PATTERN
 from cinelake.ml.examples import MAX_LEN, hash_bucket
 from cinelake.sources import storage
 
-VOCAB_SIZE = 1 << 18
-# Tokens must occur in this many training texts to enter the vocabulary.
-MIN_DOC_FREQ = 2
+# Token counts are hashed into this many features; tokens may share one, none is left out.
+FEATURES = 1 << 16
 DEFAULTS = {"reg_param": 0.01, "max_iter": 50, "max_len": MAX_LEN}
 # Search space: regularization log-uniform in [1e-4, 1], iterations, token cut.
 REG_RANGE = (1e-4, 1.0)
@@ -48,54 +47,51 @@ def _tokens_sql(max_len: int) -> str:
 
 def label_indexer(examples: DataFrame):
     """Label numbering over all examples, in code-point order (0..k-1)."""
-    return StringIndexer(
-        inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc", handleInvalid="keep"
-    ).fit(examples)
-
-
-def fit(train: DataFrame, indexer, reg_param: float, max_iter: int, max_len: int,
-        min_doc_freq: float = MIN_DOC_FREQ) -> PipelineModel:
-    """Fit the pipeline on ``id, text, label`` rows."""
-    stages = [
-        SQLTransformer(statement=_tokens_sql(max_len)),
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=VOCAB_SIZE, minDF=float(min_doc_freq)),
-        IDF(inputCol="tf", outputCol="features"),
-        indexer,
-        LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                           regParam=float(reg_param), maxIter=int(max_iter), elasticNetParam=0.0),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(train.select("id", "text", "label"))
+    return StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc").fit(examples)
+
+
+def fit(train: DataFrame, indexer, reg_param: float, max_iter: int, max_len: int) -> PipelineModel:
+    """Fit the pipeline on ``text, label`` rows; the texts are tokenized once."""
+    tokenizer = SQLTransformer(statement=_tokens_sql(max_len))
+    hashing = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES)
+    counted = hashing.transform(tokenizer.transform(indexer.transform(train.select("text", "label"))))
+    counted = counted.select("tf", "label_idx").persist()
+    try:
+        idf = IDF(inputCol="tf", outputCol="features").fit(counted)
+        regression = LogisticRegression(
+            featuresCol="features", labelCol="label_idx", family="multinomial", regParam=float(reg_param),
+            maxIter=int(max_iter), elasticNetParam=0.0).fit(idf.transform(counted))
+    finally:
+        counted.unpersist()
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    return PipelineModel([tokenizer, hashing, idf, regression, names])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with ``text`` (and anything else) plus ``predicted``."""
-    if "label" not in rows.columns:
-        rows = rows.withColumn("label", F.lit(None).cast("string"))
-    out = model.transform(rows)
-    keep = [c for c in rows.columns] + ["predicted"]
-    return out.select(*keep)
+    return model.transform(rows).select(*rows.columns, "predicted")
 
 
 def loss_history(model: PipelineModel) -> list[float]:
     """Training objective per iteration of the fitted regression."""
-    lr = model.stages[4]
+    lr = model.stages[3]
     return list(lr.summary.objectiveHistory) if lr.hasSummary else []
 
 
 def labels_of(model: PipelineModel) -> list[str]:
-    return list(model.stages[5].getLabels())
+    return list(model.stages[4].getLabels())
 
 
-def save(model: PipelineModel, folder: str, settings: dict, losses: list[float],
+def save(model: PipelineModel, folder: str, settings: dict, losses: list[float], vocabulary: DataFrame,
          predictions: DataFrame | None = None) -> str:
-    """Save pipeline (weights, vocabulary, labels, max_len) and its settings under a new attempt folder.
+    """Save the pipeline, its settings and the vocabulary it was trained on under a new attempt folder.
 
     Held-out ``predictions`` made before saving may be kept beside the model.
     """
     spark = SparkSession.getActiveSession()
     path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
     model.write().save(f"{path}/pipeline")
+    vocabulary.write.mode("errorifexists").parquet(f"{path}/vocabulary")
     if predictions is not None:
         predictions.write.mode("errorifexists").parquet(f"{path}/predictions")
     meta = {**settings, "labels": labels_of(model), "training_loss": losses}
@@ -106,12 +102,18 @@ def save(model: PipelineModel, folder: str, settings: dict, losses: list[float],
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Weights, vocabulary, label list and max_len all present."""
-    needed = ["_COMPLETE", "settings.json", "pipeline/metadata/_SUCCESS"]
+    needed = ["_COMPLETE", "settings.json", "pipeline/metadata", "vocabulary"]
     if not all(storage.exists(spark, f"{path}/{n}") for n in needed):
         return False
-    stages = storage.list_names(spark, f"{path}/pipeline/stages")
-    return len(stages) == 6
-    
+    settings = json.loads(storage.read_text(spark, f"{path}/settings.json"))
+    if not settings.get("labels") or not settings.get("max_len"):
+        return False
+    stages = [f"{path}/pipeline/stages/{n}" for n in storage.list_names(spark, f"{path}/pipeline/stages")]
+    fitted = [s for s in stages if "IDF" in s or "LogisticRegression" in s]
+    tables = [f"{path}/vocabulary", *(f"{s}/metadata" for s in stages), *(f"{s}/data" for s in fitted)]
+    return len(stages) == 5 and len(fitted) == 2 and all(
+        any(n.startswith("part-") for n in storage.list_names(spark, t)) for t in tables)
+
 
 def find_complete(spark: SparkSession, folder: str) -> str | None:
     for name in sorted(storage.list_names(spark, folder)):

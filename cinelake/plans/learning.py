@@ -44,33 +44,33 @@ def encode_text(spark: SparkSession, root: str) -> DataFrame:
     return X.encode(ex, vocab, X.label_index(ex), X.MAX_LEN)
 
 
-def train_and_save(ex: DataFrame, folder: str, settings: dict | None = None) -> tuple[str, DataFrame]:
-    """Fit on the training rows and save the model with its settings, loss and held-out predictions.
+def train_and_save(ex: DataFrame, folder: str, home: str, settings: dict | None = None) -> str:
+    """Fit on the training rows and save the model under ``home``, with its settings, vocabulary and predictions.
 
-    Returns the model folder and the predictions ``id, label, predicted`` read back from it.
+    Accuracy and report of the held-out rows go to ``folder``. Returns the model's own folder.
     """
     settings = {**K.DEFAULTS, **(settings or {})}
     spark = ex.sparkSession
     indexer = K.label_indexer(ex)
-    model = K.fit(ex.where(~F.col("is_test")), indexer, settings["reg_param"], settings["max_iter"],
-                  settings["max_len"])
+    train = ex.where(~F.col("is_test"))
+    model = K.fit(train, indexer, settings["reg_param"], settings["max_iter"], settings["max_len"])
     test = ex.where(F.col("is_test")).select("id", "text", "label")
     predictions = K.predict(model, test).select("id", "label", "predicted")
-    path = K.save(model, f"{folder}/model", settings, K.loss_history(model), predictions)
+    path = K.save(model, home, settings, K.loss_history(model), X.vocabulary(train), predictions)
     predictions = spark.read.parquet(f"{path}/predictions")
     tables.write_version(K.accuracy(predictions), f"{folder}/accuracy", 0)
     tables.write_version(K.report(predictions), f"{folder}/report", 0)
-    return path, predictions
+    return path
 
 
 def train_genre_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Fit a fresh model; ``id, label, predicted`` for the held-out rows."""
-    folder = run_folder(spark, "train_genre_classifier")
-    _, predictions = train_and_save(_split_examples(spark, root, folder), folder)
+    """``id, label, predicted`` for the held-out rows, from the one model fitted for these tables."""
+    _, predictions = _saved_predictions(spark, root)
     return predictions
 
 
 def _saved_predictions(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    configure(spark)
     path = ensure_model(spark, root)
     return path, spark.read.parquet(f"{path}/predictions")
 
@@ -112,7 +112,7 @@ def tune_genre_classifier(spark: SparkSession, root: str) -> DataFrame:
     train = ex.where(~F.col("is_test"))
     results = K.tune(train, K.label_indexer(ex), K.sample_trials())
     best = next(r for r in results if r["chosen"])
-    train_and_save(ex, folder, {k: best[k] for k in ("reg_param", "max_iter", "max_len")})
+    train_and_save(ex, folder, f"{folder}/model", {k: best[k] for k in ("reg_param", "max_iter", "max_len")})
     return spark.createDataFrame(
         [(r["trial"], float(r["reg_param"]), r["max_iter"], r["max_len"], r["accuracy"], r["chosen"]) for r in results],
         "trial int, reg_param double, max_iter int, max_len int, accuracy double, chosen boolean",
@@ -137,11 +137,7 @@ def ensure_model(spark: SparkSession, root: str) -> str:
 
     export_catalog(catalog, genre_map, f"{folder}/export")
     ex = tables.write_version(X.split(X.training_examples(catalog, genre_map)), f"{folder}/examples", 0)
-    path, predictions = train_and_save(spark.read.parquet(ex), folder)
-    # Publish the fitted model in the home folder, where later runs look for it.
-    model, settings = K.load(path)
-    return K.save(model, home, {k: settings[k] for k in K.DEFAULTS}, settings.get("training_loss", []),
-                  predictions)
+    return train_and_save(spark.read.parquet(ex), folder, home)
 
 
 def score_requests(model, requests: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Classifier metrics on fixed predictions, and a real fit on the test catalog."""
 
+import json
 import math
+import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -57,7 +60,7 @@ def test_fit_beats_majority_and_reloads(spark, sf001, tmp_path):
     majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
     assert acc > majority
     assert len(K.loss_history(model)) > 1
-    path = K.save(model, str(tmp_path / "model"), K.DEFAULTS, K.loss_history(model))
+    path = K.save(model, str(tmp_path / "model"), K.DEFAULTS, K.loss_history(model), X.vocabulary(ex))
     assert K.is_complete(spark, path)
     again, settings = K.load(path)
     assert settings["max_len"] == 256 and settings["labels"] == K.labels_of(model)
@@ -66,6 +69,46 @@ def test_fit_beats_majority_and_reloads(spark, sf001, tmp_path):
     assert before == after
 
 
+def test_saved_model_without_a_part_is_incomplete(spark, tmp_path):
+    ex = spark.createDataFrame([("cat sat once", "x"), ("dog ran", "y"), ("cat", "x")], "text string, label string")
+    model = K.fit(ex, K.label_indexer(ex), 0.01, 5, 64)
+    path = Path(K.save(model, str(tmp_path), K.DEFAULTS, [], X.vocabulary(ex)))
+    assert K.is_complete(spark, str(path))
+    assert {r.token for r in spark.read.parquet(f"{path}/vocabulary").collect()} == {"cat", "sat", "once", "dog", "ran"}
+    settings = json.loads((path / "settings.json").read_text())
+    weights = next((path / "pipeline/stages").glob("*LogisticRegression*")) / "data"
+    for part in (weights, path / "vocabulary"):
+        part.rename(tmp_path / "aside")
+        assert not K.is_complete(spark, str(path))
+        (tmp_path / "aside").rename(part)
+    for key in ("labels", "max_len"):
+        lacking = tmp_path / f"without-{key}"
+        shutil.copytree(path, lacking, ignore=shutil.ignore_patterns("*.crc"))
+        (lacking / "settings.json").write_text(json.dumps({k: v for k, v in settings.items() if k != key}))
+        assert not K.is_complete(spark, str(lacking))
+
+
+def test_rare_tokens_count_and_classes_are_the_labels(spark):
+    ex = spark.createDataFrame([("cat sat once", "x"), ("dog ran", "y"), ("cat", "x")], "text string, label string")
+    model = K.fit(ex, K.label_indexer(ex), 0.01, 5, 64)
+    features = [r.features for r in model.transform(spark.createDataFrame([("once",), ("",)], "text string")).collect()]
+    assert [f.numNonzeros() for f in features] == [1, 0]
+    assert model.stages[3].numClasses == 2
+
+
+def test_scoring_uses_one_saved_model(spark, sf001, monkeypatch):
+    from cinelake.plans import learning
+
+    requests = read_table(spark, sf001, "synopsis_requests")
+    scored = {r.request_id: r.predicted_genre for r in learning.train_or_score(spark, sf001).collect()}
+    monkeypatch.setattr(K, "fit", None)  # a second run trains nothing
+    assert scored == {r.request_id: r.predicted_genre for r in learning.score_synopses(spark, sf001).collect()}
+    assert len(scored) == requests.count()
+    assert set(scored.values()) <= {r.label for r in learning.label_index(spark, sf001).collect()}
+    losses = [r.loss for r in learning.training_loss(spark, sf001).orderBy("iteration").collect()]
+    assert losses[-1] < losses[0]
+
+
 def test_model_roundtrip_job_predicts_the_same(spark, sf001):
     from cinelake.plans import learning
 
