@@ -24,8 +24,9 @@ from cinelake.functions.text import TOKEN_PATTERN
 from cinelake.ml.examples import MAX_LEN, hash_bucket
 from cinelake.sources import storage
 
-# Token counts are hashed into this many features; tokens may share one, none is left out.
-FEATURES = 1 << 16
+# Token counts are hashed into two to four features for each distinct token, but no more than this many in all; tokens
+# may share a feature, none is left out.
+MAX_FEATURES = 1 << 16
 DEFAULTS = {"reg_param": 0.01, "max_iter": 50, "max_len": MAX_LEN}
 # Search space: regularization log-uniform in [1e-4, 1], iterations, token cut.
 REG_RANGE = (1e-4, 1.0)
@@ -53,16 +54,17 @@ def label_indexer(examples: DataFrame):
 def fit(train: DataFrame, indexer, reg_param: float, max_iter: int, max_len: int) -> PipelineModel:
     """Fit the pipeline on ``text, label`` rows; the texts are tokenized once."""
     tokenizer = SQLTransformer(statement=_tokens_sql(max_len))
-    hashing = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES)
-    counted = hashing.transform(tokenizer.transform(indexer.transform(train.select("text", "label"))))
-    counted = counted.select("tf", "label_idx").persist()
+    tokens = tokenizer.transform(indexer.transform(train.select("text", "label"))).select("tokens", "label_idx").persist()
     try:
+        distinct = tokens.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
+        hashing = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=min(MAX_FEATURES, 2 << distinct.bit_length()))
+        counted = hashing.transform(tokens)
         idf = IDF(inputCol="tf", outputCol="features").fit(counted)
         regression = LogisticRegression(
             featuresCol="features", labelCol="label_idx", family="multinomial", regParam=float(reg_param),
             maxIter=int(max_iter), elasticNetParam=0.0).fit(idf.transform(counted))
     finally:
-        counted.unpersist()
+        tokens.unpersist()
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return PipelineModel([tokenizer, hashing, idf, regression, names])
 
