@@ -9,6 +9,8 @@ from cinelake.functions.text import strip_space
 
 UNKNOWN = "Unknown"
 ASCII_DIGITS = r"\A[0-9]+\z"
+# The inside of a single-quoted item: backslashes stand before backslashes and quotes only.
+_QUOTED = r"[^'\\]*+(?:\\['\\][^'\\]*+)*+"
 
 
 def resolve(genres: Column, source: Column, names: Column) -> Column:
@@ -40,6 +42,24 @@ def join_names(resolved: Column) -> Column:
     return F.array_join(resolved, ", ")
 
 
+def parse_names(exported: Column) -> Column:
+    """Genre text of a flat export back to a list.
+
+    Stripped text in square brackets is a list of single-quoted items, ``['A', 'B']``, with a backslash before each
+    backslash or quote inside an item; a malformed one gives an empty list.  Other text is split at every comma.  Items
+    are stripped of white space and kept even when that leaves them empty.  Null and blank text give an empty list.
+    """
+    text = strip_space(F.coalesce(exported, F.lit("")))
+    quoted = F.transform(
+        F.regexp_extract_all(text, F.lit(f"'({_QUOTED})'"), F.lit(1)),
+        lambda item: F.regexp_replace(item, r"\\(['\\])", "$1"))
+    items = (
+        F.when(text.rlike(rf"\A\[(?:'{_QUOTED}'(?:, '{_QUOTED}')*+)?+\]\z"), quoted)
+        .when((text == "") | (text.startswith("[") & text.endswith("]")), F.array().cast("array<string>"))
+        .otherwise(F.split(text, ",", -1)))
+    return F.transform(items, strip_space)
+
+
 def first_label(exported: Column) -> Column:
     """The classifier label: first non-empty comma-separated item, else 'Unknown'."""
     items = F.filter(

@@ -10,6 +10,7 @@ values, with no join.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -260,3 +261,38 @@ def year_histogram(selection: DataFrame) -> DataFrame:
         .select(F.col("year").cast("int"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
         .orderBy("year")
     )
+
+
+def _panel(name: str, rows: DataFrame, pos, label=None, x=None, value=None) -> DataFrame:
+    """One panel's rows in the shared shape of ``panels``."""
+    def col(c, kind: str):
+        return (F.lit(None) if c is None else F.col(c)).cast(kind)
+
+    return rows.select(
+        F.lit(name).alias("panel"), F.col(pos).cast("int").alias("pos"),
+        col(label, "string").alias("label"), col(x, "double").alias("x"), col(value, "double").alias("value"))
+
+
+def panels(selection: DataFrame) -> DataFrame:
+    """Every dashboard panel over one selection of titles: ``panel, pos, label, x, value``.
+
+    ``pos`` orders the rows of a panel (rank, bin, point or year), ``x`` is a place on a numeric axis and ``value`` the
+    number drawn there.  Each panel reads ``selection`` again, so pass one that is stored, not one that filters the
+    catalog.  An empty selection leaves only the headline numbers.
+    """
+    names = ("n_titles", "avg_rating", "year_min", "year_max")
+    headline = kpis(selection).select(F.posexplode(F.array(
+        *(F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value")) for n in names))))
+    types = type_counts(selection).withColumn("pos", F.row_number().over(Window.orderBy("type")))
+    drawn = [
+        _panel("catalog_kpis", headline.select((F.col("pos") + 1).alias("pos"), "col.*"), "pos", label="label", value="value"),
+        _panel("titles_per_year", titles_per_year(selection), "year", value="n_titles"),
+        _panel("rating_per_year", rating_per_year(selection), "year", value="avg_rating"),
+        _panel("rating_histogram", histogram(selection, "rating", DASHBOARD_BINS), "bin", x="bin_lo", value="n"),
+        _panel("rating_kde", rating_kde(selection), "point", x="x", value="y"),
+        _panel("top_genres_by_count", top_genres_by_count(selection), "rank", label="genre", value="n"),
+        _panel("top_genres_by_rating", top_genres_by_rating(selection), "rank", label="genre", value="avg_rating"),
+        _panel("top_titles", top_titles(selection), "rank", label="title", value="rating"),
+        _panel("type_counts", types, "pos", label="type", value="n_titles"),
+    ]
+    return reduce(DataFrame.unionByName, drawn)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import catalog as C
 from cinelake.operators import dashboard as D
-from cinelake.session import configure
+from cinelake.session import configure, run_folder
 from cinelake.sources.tables import read_table
 
 # The dashboard's example filter setting.
@@ -48,6 +48,14 @@ def filter_catalog(spark: SparkSession, root: str) -> DataFrame:
     return D.filter_catalog(_prepared(spark, root), **EXAMPLE_FILTER)
 
 
+def dashboard_panels(spark: SparkSession, root: str) -> DataFrame:
+    """Every panel for the example filter setting; the selection is stored once and all panels read it."""
+    titles = D.filter_titles(_prepared(spark, root), **EXAMPLE_FILTER)
+    folder = run_folder(spark, "dashboard-selection")
+    titles.select("id", "title", "type", "year", "rating", "genre_values").write.parquet(folder)
+    return D.panels(spark.read.parquet(folder))
+
+
 def catalog_kpis(spark: SparkSession, root: str) -> DataFrame:
     return D.kpis(_dated(spark, root))
 

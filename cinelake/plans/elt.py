@@ -10,6 +10,7 @@ from cinelake.operators import merge as M
 from cinelake.operators import normalize as N
 from cinelake.operators.catalog import BROADCAST_DIMENSION_LIMIT
 from cinelake.operators.order import positions
+from cinelake.operators.profile import field_profile
 from cinelake.schemas import MEDIA_COLUMNS
 from cinelake.session import configure, run_folder
 from cinelake.sources import csv as csv_export
@@ -121,6 +122,13 @@ def raw_upsert_stats(spark: SparkSession, root: str) -> DataFrame:
     return stats
 
 
+def raw_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the stored raw documents with their counts and JSON types."""
+    movies, shows = _tables(spark, root, "lake_movies", "lake_shows")
+    return field_profile(
+        movies.select(F.lit("tmdb").alias("source"), "doc").union(shows.select(F.lit("tvmaze"), "doc")))
+
+
 def enrich_raw_movies(spark: SparkSession, root: str) -> DataFrame:
     """``id, genre_names``: stored film genre ids mapped to names, unmapped ids as Unknown."""
     movies, genre_map = _tables(spark, root, "lake_movies", "genre_map")

@@ -48,3 +48,33 @@ def test_kde_matches_direct_sum(spark):
     assert len(got) == 200 and got[0].x == 1.0 and got[-1].x == 7.5
     assert math.isclose(got[57].y, y, rel_tol=1e-12)
     assert D.rating_kde(ratings(spark, [4, 4])).count() == 0
+
+
+def selection(spark, rows):
+    return spark.createDataFrame(rows, "id string, title string, type string, year int, rating double, genre_values array<string>")
+
+
+def test_panels_of_a_small_selection(spark):
+    titles = selection(spark, [
+        ("a", "One", "movie", 2001, 8.0, ["Drama", "Crime"]),
+        ("b", None, "tvshow", 2003, 6.0, ["Drama"]),
+        ("c", "Three", "movie", 2001, 7.0, []),
+    ])
+    rows = {}
+    for r in D.panels(titles).collect():
+        rows.setdefault(r.panel, {})[r.pos] = (r.label, r.x, r.value)
+    assert rows["catalog_kpis"] == {
+        1: ("n_titles", None, 3.0), 2: ("avg_rating", None, 7.0), 3: ("year_min", None, 2001.0), 4: ("year_max", None, 2003.0)}
+    assert rows["titles_per_year"] == {2001: (None, None, 2.0), 2003: (None, None, 1.0)}
+    assert rows["rating_per_year"] == {2001: (None, None, 7.5), 2003: (None, None, 6.0)}
+    assert rows["top_titles"] == {1: ("One", None, 8.0), 2: ("Three", None, 7.0), 3: (None, None, 6.0)}
+    assert rows["top_genres_by_count"] == {1: ("Drama", None, 2.0), 2: ("Crime", None, 1.0)}
+    assert rows["top_genres_by_rating"] == {1: ("Crime", None, 8.0), 2: ("Drama", None, 7.0)}
+    assert rows["type_counts"] == {1: ("movie", None, 2.0), 2: ("tvshow", None, 1.0)}
+    assert {b: v for b, (_, _, v) in rows["rating_histogram"].items() if v} == {1: 1.0, 8: 1.0, 15: 1.0}
+    assert rows["rating_histogram"][1][1] == 6.0 and len(rows["rating_kde"]) == 200
+
+
+def test_panels_of_an_empty_selection(spark):
+    rows = [(r.panel, r.pos, r.value) for r in D.panels(selection(spark, [])).collect()]
+    assert sorted(rows) == [("catalog_kpis", 1, 0.0), ("catalog_kpis", 2, 0.0), ("catalog_kpis", 3, None), ("catalog_kpis", 4, None)]
