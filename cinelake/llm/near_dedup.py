@@ -115,7 +115,7 @@ def _confirm(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
 def _links(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (``a, b``) whose full shingle sets are similar enough."""
     pairs = written(pairs, "near-pairs")
-    asked = written(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "near-asked")
+    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     found = written(rows.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
     both = (
         pairs.join(found.toDF("b", "text_b"), "b").join(found.toDF("a", "text_a"), "a")
@@ -158,9 +158,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         hopeful = pairs.where("a != b").distinct().join(one, "a").join(other, "b").where(similar("n_a", "sketch_a", "n_b", "sketch_b"))
         return _links(hopeful.select("a", "b"), rows, words, percent)
 
-    links = linked(shared.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
+    groups = components(linked(shared.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))))
     for turn in itertools.count():
-        groups = components(links)
         labelled = shared.join(groups, F.col("doc_id") == F.col("id"), "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
         mixed = written(labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").drop("high"), "near-mixed")
         apart = written(labelled.join(mixed, "bucket"), "near-apart")
@@ -169,14 +168,14 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         more = linked(apart.where("group > low").join(hubs, "bucket").select("a", F.col("doc_id").alias("b")))
         if more.isEmpty():
             break
-        links = links.union(more)
+        groups = components(groups.union(more))  # what is joined already stays so: one link from each member
 
     apart = written(apart.join(facts, "doc_id").select("bucket", "doc_id", "group", "n_shingles", "sketch"), "near-rest")
     one, other = (apart.toDF("bucket", x, f"group_{x}", f"n_{x}", f"sketch_{x}") for x in "ab")
     rest = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("group_a") < F.col("group_b")) & similar("n_a", "sketch_a", "n_b", "sketch_b"))
     more = _links(rest.select("a", "b").distinct(), rows, words, percent)
     if not more.isEmpty():
-        groups = components(links.union(more))
+        groups = components(groups.union(more))
     return (
         signed.join(groups, F.col("class_id") == F.col("id"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
