@@ -1,4 +1,10 @@
-"""Public licence texts and the notices by which works name their licence."""
+"""Public licence texts and the notices by which works name their licence.
+
+The files in ``license_files`` are the published texts, named by SPDX identifier.
+"""
+
+import re
+from pathlib import Path
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -29,19 +35,90 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
-# (SPDX identifier, text), full texts first.
+_UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as
+a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF
+OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_AGPL_13 = """13. Remote Network Interaction; Use with the GNU General Public License.
+
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently
+offer all users interacting with it remotely through a computer network (if your version supports such interaction) an
+opportunity to receive the Corresponding Source of your version by providing access to the Corresponding Source from a
+network server at no charge, through some standard or customary means of facilitating copying of software. This
+Corresponding Source shall include the Corresponding Source for any work covered by version 3 of the GNU General Public
+License that is incorporated pursuant to the following paragraph.
+
+Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a work
+licensed under version 3 of the GNU General Public License into a single combined work, and to convey the resulting work.
+The terms of this License will continue to apply to the part which is the covered work, but the work with which it is
+combined will remain governed by version 3 of the GNU General Public License.
+
+"""
+
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+
+_CC0_NOTICE = """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
+this work."""
+
+
+def _files() -> dict[str, str]:
+    """The published texts; of the GNU licences the terms only, as preamble and instructions are often left out."""
+    found = {}
+    for path in sorted((Path(__file__).parent / "license_files").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms = re.search(r"^ *(?:GNU .*\n)? *TERMS AND CONDITIONS\b.*?(?=^ *END OF TERMS AND CONDITIONS)", text, re.DOTALL | re.MULTILINE)
+        found[path.stem] = terms[0] if terms and "GPL" in path.stem else text
+    # The Affero licence has the terms of GPL-3.0 but for section 13, the two-clause BSD licence lacks the third clause.
+    found["AGPL-3.0"] = re.sub(r"^ *13\. .*?(?=^ *14\. )", _AGPL_13, found["GPL-3.0"], flags=re.DOTALL | re.MULTILINE)
+    bsd = found["BSD-3-Clause"].replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND").replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR")
+    bsd = bsd[bsd.index("Redistribution and use"):].replace("the University nor", "the copyright holder nor")
+    return found | {"BSD-3-Clause": bsd, "BSD-2-Clause": re.sub(r"^3\. .*?(?=^THIS SOFTWARE)", "", bsd, flags=re.DOTALL | re.MULTILINE)}
+
+
+_GNU = {"GPL": ("General Public License", ("2.0", "3.0")), "LGPL": ("Lesser General Public License", ("2.1", "3.0")), "AGPL": ("Affero General Public License", ("3.0",))}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+# (SPDX identifier, text), full texts first. A notice without a version has the name of the family. Notices have four
+# pairs of words at least: of three, the two that all notices share would be enough.
 TEMPLATES = (
     ("MIT", _MIT),
     ("ISC", _ISC),
+    ("Unlicense", _UNLICENSE),
+    *_files().items(),
     ("Apache-2.0", _APACHE_NOTICE),
+    ("CC0-1.0", _CC0_NOTICE),
+    *((f"{short}-{v}", _GNU_NOTICE.format(name=name, version=v.removesuffix(".0"))) for short, (name, versions) in _GNU.items() for v in versions),
+    *((f"{short}-{v}", f"Licensed under the GNU {name}, version {v.removesuffix('.0')}.") for short, (name, versions) in _GNU.items() for v in versions),
+    *((short, f"Licensed under the GNU {name}.") for short, (name, _) in _GNU.items()),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("MPL-2.0", "This work is subject to the terms of the Mozilla Public License, version 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in _CC),
+    *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for short, name in _CC.items()),
 )
