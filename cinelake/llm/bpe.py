@@ -7,13 +7,13 @@ with the table of pieces.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.llm.common import prepare, read, texts
 
@@ -60,17 +60,18 @@ def vocabulary_text(folder: str | None = None) -> str:
         return file.read()
 
 
-def _mapped(docs: DataFrame, vocabulary: str, schema: str, row: Callable[[WordTable, bytes], tuple]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file, of fixed size
+def _mapped(rows: DataFrame, vocabulary: str, schema: str, column: Callable[[WordTable, pa.RecordBatch], pa.Array]) -> DataFrame:
+    """``rows`` with one more column, the last one of ``schema``."""
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file, of fixed size
+    names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, names = WordTable(shared.value), [c.split()[0] for c in schema.split(", ")]
+        table = WordTable(shared.value)
         for batch in batches:
             if batch.num_rows:
-                columns = zip(*(row(table, ids) for ids in table.encode(batch.column("text").to_pylist())), strict=True)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)], names)
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names[:-1]), column(table, batch)], names)
 
-    return texts(docs).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -79,17 +80,24 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     Null and empty texts, and texts of white space only, have no ids. Repeated rows are each encoded.
     """
     prepare(docs.sparkSession)
-    return _mapped(docs, vocabulary, "doc_id long, ids binary", lambda table, ids: (ids,))
+    return _mapped(texts(docs), vocabulary, "doc_id long, ids binary", lambda table, batch: pa.array(table.encode(batch.column("text").to_pylist()), pa.binary()))
 
 
-def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of every document's ids and of the text they decode to."""
-    prepare(docs.sparkSession)
+def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, ids, text`` for each row of ``doc_id, ids``: the pieces of the ids, with a space between two."""
+    prepare(encoded.sparkSession)
     return _mapped(
-        docs, vocabulary, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
-        lambda table, ids: (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(table.decode(ids).encode()).hexdigest()))
+        encoded.select("doc_id", "ids"), vocabulary, "doc_id long, ids binary, text string",
+        lambda table, batch: pa.array([table.decode(ids or b"") for ids in batch.column("ids").to_pylist()], pa.string()))
+
+
+def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256``: every document's ids, and digests of them and of their text."""
+    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+        "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the ids and the decoded text of every document."""
-    return round_trip(read(spark, tables_dir, "documents"), vocabulary_text())
+    return round_trip(read(spark, tables_dir, "documents"), vocabulary_text()).drop("ids")

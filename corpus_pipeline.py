@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode each document of the mix and check what the ids decode to."""
+    """The token ids of each document of the mix, with digests of them and of what they decode to."""
     return bpe.round_trip(docs, bpe.vocabulary_text())
 
 

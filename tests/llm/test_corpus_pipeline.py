@@ -29,3 +29,4 @@ def test_stages_keep_clean_documents_and_columns(spark, make_docs, tmp_path):
     assert after_near & set(range(2000, 3000)) == set() and after_near >= set(clean[20:])
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert encoded.count() == docs.count() and encoded.where("n_tokens > 0").count() > 500
+    assert encoded.where("octet_length(ids) = 4 * n_tokens").count() == docs.count()
