@@ -39,7 +39,7 @@ def test_every_template_is_found_wherever_it_stands(make_docs, odd_texts):
     long = "\n\n".join(f"The river {i} ran past the stone and over the light of the hill." for i in range(300))
     rows = list(odd_texts)
     for n, (_, text) in enumerate(TEMPLATES):
-        rows += [(1000 + n, text), (1100 + n, f"{long}\n\n{text}\n\n{long}"), (1200 + n, text.upper().replace(",", "")), (1300 + n, f"{text}\n\n{long}"),
+        rows += [(1000 + n, text), (1100 + n, f"{long}\n\n{text}\n\n{long}"), (1200 + n, text.upper().replace(",", " ")), (1300 + n, f"{text}\n\n{long}"),
                  (1400 + n, f"{long} This library, by A. Person, is old. {text} It has {long}")]
     got = {(r.doc_id, r.license): r.similarity for r in find_licenses(make_docs(rows)).collect()}
     assert got == pytest.approx({(i + n, name): 1.0 for i in range(1000, 1500, 100) for n, (name, _) in enumerate(TEMPLATES)})
