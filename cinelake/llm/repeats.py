@@ -16,7 +16,6 @@ documents share costs one row for each chunk, and the answers come back to the c
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,7 +31,7 @@ SEGMENT = 1 << 20      # bytes of a long text hashed at once
 
 _ASKED = "chunk int, bucket int, cores binary, wholes binary, times binary"
 _ANSWERED = "chunk int, equal binary, divided binary"
-_STATE = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string, covered binary, blocks binary"
+_STATE = "doc_id long, version long, n_bytes long, removed array<array<bigint>>, text string, covered binary, blocks binary"
 
 
 def _hashes(data: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -163,27 +162,21 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["chunk", "equal", "divided"])
 
 
-def _finish(data: bytes, covered: np.ndarray, window: int) -> tuple[int, int, str]:
-    """Removed bytes, removed runs and the digest of the rest; ``covered`` holds first and last repeated windows."""
+def _removed(covered: np.ndarray, window: int) -> list[list[int]]:
+    """Start and end of the maximal removed runs; ``covered`` holds first and last repeated windows."""
     if not len(covered):
-        return 0, 0, hashlib.sha256(data).hexdigest()
+        return []
     covered = covered[np.argsort(covered[:, 0])]
     ends = np.maximum.accumulate(covered[:, 1] + window)
     new = np.flatnonzero(np.concatenate([[True], covered[1:, 0] > ends[:-1]]))
-    starts, ends = covered[new, 0], ends[np.append(new[1:], len(covered)) - 1]
-    rest, at = hashlib.sha256(), 0
-    for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-        rest.update(data[at:start])
-        at = end
-    rest.update(data[at:])
-    return int((ends - starts).sum()), len(new), rest.hexdigest()
+    return np.stack([covered[new, 0], ends[np.append(new[1:], len(covered)) - 1]], axis=1).tolist()
 
 
 def _settle(level: int, window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         equal, divided = (np.sort(np.frombuffer(b"".join(answers[c].to_pylist()), np.uint64)) for c in ("equal", "divided"))
         out = []
-        for row in _rows(table.select(["doc_id", "text", "covered", "blocks"])):
+        for row in _rows(table.select(["doc_id", "version", "text", "covered", "blocks"])):
             data = row["text"].encode()
             blocks = _blocks(row, data, level, window)
             covered = np.frombuffer(row["covered"] or b"", np.int32).reshape(-1, 2).astype(np.int64)
@@ -193,37 +186,65 @@ def _settle(level: int, window: int) -> Callable[[pa.Table, pa.Table], pa.Table]
                 covered = np.concatenate([covered, blocks[among(cores, equal)][:, 2:]])
                 rest = blocks[among(cores, divided)]
             if len(rest):
-                out.append((row["doc_id"], len(data), None, None, None, row["text"], _joined(covered).astype(np.int32).tobytes(), rest.astype(np.int32).tobytes()))
+                out.append((row["doc_id"], row["version"], len(data), None, row["text"], _joined(covered).astype(np.int32).tobytes(), rest.astype(np.int32).tobytes()))
             else:
-                out.append((row["doc_id"], len(data), *_finish(data, covered, window), None, None, None))
-        types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.binary()] * 2
+                out.append((row["doc_id"], row["version"], len(data), _removed(covered, window), None, None, None))
+        types = [pa.int64()] * 3 + [pa.list_(pa.list_(pa.int64())), pa.string()] + [pa.binary()] * 2
         columns = list(zip(*out, strict=True)) or [[]] * len(types)
         return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[c.split()[0] for c in _STATE.split(", ")])
 
     return run
 
 
-def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
-    """Cut every byte that a string of ``window`` bytes covers which also starts anywhere else.
+def find_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
+    """Find every byte that a string of ``window`` bytes covers which also starts anywhere else.
 
-    Texts count as UTF-8 bytes, matches stay within documents, and overlapping matches count. Returns ``doc_id,
-    n_bytes, n_removed, n_spans, kept_sha256`` for each row: the length, the removed bytes, the maximal removed runs
-    and the digest of the bytes that stay, in order. Null and empty texts have no bytes; texts shorter than ``window``
-    stay whole. ``window`` must be longer than 160.
+    Texts count as UTF-8 bytes, matches stay within documents, and overlapping matches count. Returns ``doc_id, version,
+    n_bytes, removed`` for each row: a hash of the text, its length, and start and end (exclusive) of the maximal runs of
+    such bytes, in order. Null and empty texts have no bytes; texts shorter than ``window`` stay whole. ``window`` must be
+    longer than 160.
     """
     prepare(docs.sparkSession)
-    rows = texts(docs).withColumns({"covered": F.lit(None).cast("binary"), "blocks": F.lit(None).cast("binary")})
+    rows = texts(docs).withColumns({"version": F.xxhash64("text"), "covered": F.lit(None).cast("binary"), "blocks": F.lit(None).cast("binary")})
     done = []
     for level in range(len(BLOCKS)):
         dealt, n = chunked(rows, CHUNK_BYTES)
-        groups = dealt.select("chunk", "doc_id", "text", "covered", "blocks").groupBy("chunk")
+        groups = dealt.select("chunk", "doc_id", "version", "text", "covered", "blocks").groupBy("chunk")
         answers = groups.applyInArrow(_ask(level, window, n), _ASKED).groupBy("bucket").applyInArrow(_answer, _ANSWERED)
         state = written(groups.cogroup(answers.groupBy("chunk")).applyInArrow(_settle(level, window), _STATE), "repeats")
-        done.append(state.where("text is null").select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"))
-        rows = state.where("text is not null").select("doc_id", "text", "covered", "blocks")
+        done.append(state.where("text is null").select("doc_id", "version", "n_bytes", "removed"))
+        rows = state.where("text is not null").select("doc_id", "version", "text", "covered", "blocks")
     return done[0].union(done[1]).union(done[2])
 
 
+def without_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id, n_bytes, removed, kept``: each row of ``docs`` with the bytes that stay once the runs in ``found`` are cut.
+
+    A cut can divide a character, so ``kept`` is binary.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for text, removed in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist(), strict=True):
+                data, edges = text.encode(), [0, *(edge for span in removed for edge in span), None]
+                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "n_bytes", "removed")), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+
+    # Equal texts have equal runs, so rows that repeat an id and a text need one of them.
+    rows = texts(docs).withColumn("version", F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(found["doc_id"]) & (rows["version"] == found["version"])
+    joined = rows.join(found.dropDuplicates(["doc_id", "version"]), same).select(rows["doc_id"], "text", "n_bytes", "removed")
+    return joined.mapInArrow(run, "doc_id long, n_bytes long, removed array<array<bigint>>, kept binary")
+
+
+def kept_digest(cut: DataFrame) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: how much was cut from each row, and a digest of the rest."""
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without its repeated strings of 200 bytes."""
-    return remove_repeats(read(spark, tables_dir, "documents"))
+    docs = read(spark, tables_dir, "documents")
+    return kept_digest(without_repeats(docs, find_repeats(docs)))

@@ -22,6 +22,19 @@ def brute(rows, window):
     return out
 
 
+def digests(docs):
+    return repeats.kept_digest(repeats.without_repeats(docs, repeats.find_repeats(docs)))
+
+
+def test_cut_texts(make_docs):
+    """A made-up passage in two texts, and ids that are null or stand for two texts."""
+    shared = "".join(chr(97 + i * i % 23) + str(i) for i in range(100))
+    docs = make_docs([(1, f"river {shared} stone"), (2, f"é{shared}"), (3, "light"), (3, "over"), (None, "hill"), (None, None)], lambda i: "s")
+    cut = repeats.without_repeats(docs, repeats.find_repeats(docs))
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in cut.collect())
+    assert kept == [(0, ""), (0, "hill"), (1, "river  stone"), (2, "é"), (3, "light"), (3, "over")]
+
+
 def rows(rng):
     """Made-up texts: shared passages of many lengths, copies with edits, periodic texts."""
     words = ["river", "é", "of", "stone", "日本", "and", "light", "x"]
@@ -40,7 +53,7 @@ def rows(rng):
 def test_equals_counting_every_window(make_docs, monkeypatch, seed):
     monkeypatch.setattr(repeats, "CHUNK_BYTES", 2000)
     docs = rows(random.Random(seed))
-    assert set(map(tuple, repeats.remove_repeats(make_docs(docs)).collect())) == brute(docs, 200)
+    assert set(map(tuple, digests(make_docs(docs)).collect())) == brute(docs, 200)
 
 
 def test_long_texts_are_hashed_in_segments(make_docs, monkeypatch):
@@ -48,8 +61,8 @@ def test_long_texts_are_hashed_in_segments(make_docs, monkeypatch):
     docs.append((500, "".join(t or "" for _, t in docs)))
     want = brute(docs, 200)
     monkeypatch.setattr(repeats, "SEGMENT", 700)
-    assert set(map(tuple, repeats.remove_repeats(make_docs(docs)).collect())) == want
+    assert set(map(tuple, digests(make_docs(docs)).collect())) == want
 
 
 def test_no_documents(make_docs):
-    assert repeats.remove_repeats(make_docs([])).count() == 0
+    assert digests(make_docs([])).count() == 0
