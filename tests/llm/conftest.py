@@ -11,7 +11,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, ke
 def make_docs(spark):
     """Documents from (id, text) pairs; the columns after n_chars clash with names that the operators use."""
 
-    def build(rows, source=lambda i: f"s{i % 3}"):
+    def build(rows, source=lambda i: f"s{(i or 0) % 3}"):
         return spark.createDataFrame(
             [(i, t, "en", source(i), None if t is None else len(t), 1, "x") for i, t in rows], SCHEMA).repartition(3)
 
