@@ -8,14 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job relies on: UTC text for timestamps, ANSI
-# arithmetic (so only the try_* forms are lenient) and adaptive execution for
-# coalescing small shuffles and splitting skewed join partitions.
+# arithmetic (so only the try_* forms are lenient), adaptive execution for
+# coalescing small shuffles and splitting skewed join partitions, and JSON
+# objects that repeat a key, of which the last value counts.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
