@@ -53,13 +53,13 @@ def publish_pages(landed: DataFrame, topic_folder: str) -> DataFrame:
     path = tables.write_version(records, f"{topic_folder}/published", 0)
     published = records.sparkSession.read.parquet(path)
     T.write_topic(published, f"{topic_folder}/messages")
-    return published.drop("fetched_at")
+    return published
 
 
 def publish_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Tagged topic messages, one per record of a kept page, written to a topic folder."""
     (landed,) = _tables(spark, root, "landed_pages")
-    return publish_pages(landed, run_folder(spark, "publish_landed_pages"))
+    return publish_pages(landed, run_folder(spark, "publish_landed_pages")).drop("fetched_at")
 
 
 # ---------------------------------------------------------------- topic
@@ -246,26 +246,24 @@ def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily run
 
-def daily_run(landed: DataFrame, topic: DataFrame, movies: DataFrame, shows: DataFrame,
-              catalog: DataFrame, folder: str) -> DataFrame:
-    """Publish landed pages, merge all messages into the raw tables, normalize, upsert the catalog.
+def messages_after(published: DataFrame, topic: DataFrame) -> DataFrame:
+    """Published records as messages ``seq, value, fetched_at`` that follow the last one of ``topic``.
 
-    Published records join the topic after its last message, ordered by their
-    page's fetch time, run, page and position.
+    They are ordered by their page's fetch time, run and number, then by position. Only the pages are sorted; a record's
+    ``seq`` is its page's place times the length of the longest page, plus its position.
     """
-    spark = topic.sparkSession
-    published = publish_pages(landed, f"{folder}/topic")
-    fetched = spark.read.parquet(tables.version_folder(spark, f"{folder}/topic/published", 0))
-    last_seq = topic.agg(F.max("seq")).scalar()
-    ordered = positions(
-        fetched.select("run_id", "source", "page", "position", "value", "fetched_at"),
-        [F.col("fetched_at"), F.col("run_id"), F.col("page"), F.col("position"), F.col("source")],
-        out="_pos",
-    )
-    appended = ordered.select((F.coalesce(last_seq, F.lit(0)) + F.col("_pos")).alias("seq"), "value")
-    all_messages = topic.select("seq", "value").unionByName(appended)
-    raw, _ = merge_topic(M.stored_documents(movies, shows), all_messages, f"{folder}/lake")
-    del published
+    page = ["fetched_at", "run_id", "page", "source"]
+    placed = positions(published.select(*page).distinct(), [F.col(c) for c in page], out="_place")
+    last = F.coalesce(topic.agg(F.max("seq")).scalar(), F.lit(0))
+    longest = published.agg(F.max("position") + 1).scalar()
+    return published.join(placed, page).select((last + F.col("_place") * longest + F.col("position")).alias("seq"), "value", "fetched_at")
+
+
+def daily_run(landed: DataFrame, topic: DataFrame, movies: DataFrame, shows: DataFrame,
+              catalog: DataFrame, folder: str) -> DataFrame:
+    """Publish landed pages, merge all messages into the raw tables, normalize, upsert the catalog."""
+    appended = messages_after(publish_pages(landed, f"{folder}/topic"), topic).select("seq", "value")
+    raw, _ = merge_topic(M.stored_documents(movies, shows), topic.select("seq", "value").unionByName(appended), f"{folder}/lake")
     merged_movies = raw.where(F.col("source") == "tmdb").select("id", "doc")
     merged_shows = raw.where(F.col("source") == "tvmaze").select("id", "doc")
     return normalize_into_catalog(merged_movies, merged_shows, catalog, f"{folder}/olap")

@@ -88,10 +88,10 @@ def read_version(spark: SparkSession, root: str, version: int | None = None, sch
 
 
 def read_versions(spark: SparkSession, root: str, schema: str, upto: int | None = None,
-                  fmt: str = "parquet") -> DataFrame:
-    """Union of every complete version (up to ``upto`` inclusive) of an append-only table."""
+                  fmt: str = "parquet", after: int | None = None) -> DataFrame:
+    """Union of every complete version (after ``after``, up to ``upto`` inclusive) of an append-only table."""
     complete = _complete(spark, root)
-    paths = [p for v, p in sorted(complete.items()) if upto is None or v <= upto]
+    paths = [p for v, p in sorted(complete.items()) if (upto is None or v <= upto) and (after is None or v > after)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.format(fmt).schema(schema).load(paths)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import merge as M
+from cinelake.operators import raw_tables
 from cinelake.schemas import LANDED_DDL, RAW_DDL, REQUESTS_DDL, TOPIC_DDL
 from cinelake.sources import pages as P
 from cinelake.sources.pages import PAGE_KEY
@@ -22,42 +22,19 @@ PUBLISHED_DDL = "run_id bigint, source string, page int, position int, raw_id bi
 INDEX_DDL = "run_id bigint, source string, page int, n_records bigint"
 
 
-def topic_to_lake_sink(folder: str):
-    """``foreachBatch`` sink patching each batch of topic messages into the raw tables.
-
-    Version 0 of ``<folder>/raw`` holds the stored documents; batch b writes version b + 1.
-    """
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        raw_root = f"{folder}/raw"
-        if tables.version_folder(spark, raw_root, version) is not None:
-            return
-        current = tables.read_version(spark, raw_root, version=tables.latest_version(spark, raw_root))
-        decoded = T.routed(batch).persist()
-        try:
-            tables.write_version(T.quarantined_of(decoded), f"{folder}/quarantine", version)
-            merged = M.patch_merge(current.select("source", "id", "doc", "last_seq", "field_seq"),
-                                   T.accepted_of(decoded))
-            tables.write_version(merged.select("source", "id", "doc", "last_seq", "field_seq"), raw_root, version,
-                                 partition_by=["source"])
-        finally:
-            decoded.unpersist()
-
-    return sink
-
-
 def stream_topic_to_lake(spark: SparkSession, tables_dir: str, stored: DataFrame, folder: str,
                          runs: int = 2, files_per_batch: int = 1) -> DataFrame:
-    """Consume the topic in bounded runs into the raw tables; return the final raw table."""
-    tables.write_version(stored.select("source", "id", "doc", "last_seq", "field_seq"), f"{folder}/raw", 0,
-                         partition_by=["source"])
+    """Consume the topic in bounded runs into the raw tables; return the final raw table.
+
+    A micro-batch only logs its patches. Each run merges what it logged at its end, so however many small files a run
+    reads, the raw tables are written once.
+    """
+    raw_tables.create(stored, folder)
     for _ in range(runs):
         run_bounded(file_stream(spark, tables_dir, "topic_messages", TOPIC_DDL, files_per_batch),
-                    topic_to_lake_sink(folder), f"{folder}/checkpoint")
-    raw = tables.read_version(spark, f"{folder}/raw")
-    return raw.select("source", "id", "doc", "last_seq")
+                    lambda batch, batch_id: raw_tables.log_messages(batch, folder, batch_id + 1), f"{folder}/checkpoint")
+        raw_tables.merge_log(spark, folder)
+    return raw_tables.raw_rows(spark, folder).select("source", "id", "doc", "last_seq")
 
 
 def publish_pages_sink(folder: str, topic_folder: str):

@@ -20,23 +20,16 @@ INT_TEXT = re.compile(r"^\s*[+-]?\d+\s*$")
 DEC_TEXT = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _no_constants(name):
     raise ValueError(name)
 
 
 def loads(text):
-    """JSON text to a value, or None when it does not parse (bad, truncated, NaN, repeated keys)."""
+    """JSON text to a value (the last one of a repeated key), or None when it does not parse (bad, truncated, NaN)."""
     if text is None:
         return None
     try:
-        return json.loads(text, object_pairs_hook=_no_dupes, parse_constant=_no_constants)
+        return json.loads(text, parse_constant=_no_constants)
     except ValueError:
         return None
 
