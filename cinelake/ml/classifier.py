@@ -24,8 +24,8 @@ from cinelake.functions.text import TOKEN_PATTERN
 from cinelake.ml.examples import MAX_LEN, hash_bucket
 from cinelake.sources import storage
 
-# Token counts are hashed into two to four features for each distinct token, but no more than this many in all; tokens
-# may share a feature, none is left out.
+# Token counts are hashed into two to four features for each distinct token, but by default no more than this many in
+# all; tokens may share a feature, none is left out.
 MAX_FEATURES = 1 << 16
 DEFAULTS = {"reg_param": 0.01, "max_iter": 50, "max_len": MAX_LEN}
 # Search space: regularization log-uniform in [1e-4, 1], iterations, token cut.
@@ -51,13 +51,17 @@ def label_indexer(examples: DataFrame):
     return StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc").fit(examples)
 
 
-def fit(train: DataFrame, indexer, reg_param: float, max_iter: int, max_len: int) -> PipelineModel:
-    """Fit the pipeline on ``text, label`` rows; the texts are tokenized once."""
+def fit(train: DataFrame, indexer, reg_param: float, max_iter: int, max_len: int, max_features: int = MAX_FEATURES) -> PipelineModel:
+    """Fit the pipeline on ``text, label`` rows; the texts are tokenized once.
+
+    ``max_features`` bounds the hashed features, and with them the model: the driver holds a coefficient for each feature
+    and label. With fewer features than distinct tokens, tokens share features; a larger bound keeps them apart.
+    """
     tokenizer = SQLTransformer(statement=_tokens_sql(max_len))
     tokens = tokenizer.transform(indexer.transform(train.select("text", "label"))).select("tokens", "label_idx").persist()
     try:
         distinct = tokens.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
-        hashing = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=min(MAX_FEATURES, 2 << distinct.bit_length()))
+        hashing = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=min(max_features, 2 << distinct.bit_length()))
         counted = hashing.transform(tokens)
         idf = IDF(inputCol="tf", outputCol="features").fit(counted)
         regression = LogisticRegression(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.ml import classifier as K
 from cinelake.ml import examples as X
+from cinelake.functions.genres import UNKNOWN
 from cinelake.session import configure, run_folder, shared_root
 from cinelake.sources import storage, tables
 from cinelake.sources.tables import read_table
@@ -119,6 +120,28 @@ def tune_genre_classifier(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fill_unknown(examples: DataFrame, settings: dict | None = None) -> DataFrame:
+    """A genre for every example labelled 'Unknown', and for held-out ones as a check: ``id, label, predicted``.
+
+    The model learns from the other examples that are not held out, so it never answers 'Unknown'. ``label`` is null for
+    the titles to be filled. Without any example to learn from there is no prediction.
+    """
+    settings = {**K.DEFAULTS, **(settings or {})}
+    known = F.col("label") != UNKNOWN
+    train = examples.where(known & ~F.col("is_test"))
+    asked = examples.where(~known | F.col("is_test")).select("id", "text", F.when(known, F.col("label")).alias("label"))
+    if train.isEmpty():
+        return asked.select("id", "label", F.lit(None).cast("string").alias("predicted"))
+    model = K.fit(train, K.label_indexer(train), settings["reg_param"], settings["max_iter"], settings["max_len"])
+    return K.predict(model, asked).select("id", "label", "predicted")
+
+
+def fill_unknown_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Genres predicted from the text of every catalog title that has none."""
+    configure(spark)
+    return fill_unknown(_split_examples(spark, root, run_folder(spark, "fill_unknown_genres")))
+
+
 def model_home(spark: SparkSession, root: str) -> str:
     """Model folder for the current contents of the input tables (a new folder when they change)."""
     inputs = [f"{root.rstrip('/')}/{name}.parquet" for name in ("catalog_media", "genre_map")]

@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job relies on: UTC text for timestamps, ANSI
 # arithmetic (so only the try_* forms are lenient), adaptive execution for
-# coalescing small shuffles and splitting skewed join partitions, and JSON
-# objects that repeat a key, of which the last value counts.
+# coalescing small shuffles and splitting skewed join partitions, JSON
+# objects that repeat a key, of which the last value counts, and file listings
+# in a few dozen tasks instead of one for each folder.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -18,6 +19,7 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 
 

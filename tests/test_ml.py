@@ -127,3 +127,25 @@ def test_label_numbering_same_for_window_and_distributed_sort(spark, monkeypatch
     monkeypatch.setattr(X, "SMALL_LABEL_LIMIT", 0)
     large = sorted(map(tuple, X.label_index(ex).collect()))
     assert small == large == [("A", 0), ("Unknown", 1), ("a", 2), ("b", 3), ("é", 4)]
+
+
+def test_unknown_genres_are_filled(spark):
+    """Made-up texts in which one word tells the genre."""
+    from cinelake.plans import learning
+
+    rows = [(f"{g}{i}", f"{word} film number {i}", g, i % 4 == 0) for g, word in (("Drama", "tears"), ("Comedy", "jokes")) for i in range(20)]
+    rows += [("u1", "tears again", "Unknown", False), ("u2", "JOKES", "Unknown", True), ("u3", " ", "Unknown", False), ("u4", " ", "Unknown", True)]
+    ex = spark.createDataFrame(rows, "id string, text string, label string, is_test boolean")
+    found = {r.id: (r.label, r.predicted) for r in learning.fill_unknown(ex).collect()}
+    assert len(found) == 14 and found["u1"] == (None, "Drama") and found["u2"] == (None, "Comedy")
+    assert all(label == predicted for label, predicted in found.values() if label)
+    assert found["u3"] == found["u4"] and found["u3"][1] in ("Drama", "Comedy")
+    nothing_to_learn = learning.fill_unknown(ex.where("label = 'Unknown'")).collect()
+    assert {(r.label, r.predicted) for r in nothing_to_learn} == {(None, None)} and len(nothing_to_learn) == 4
+
+
+def test_more_features_keep_tokens_apart(spark):
+    """Made-up texts of one word each: with two features words share them, with many they don't."""
+    ex = spark.createDataFrame([(f"w{i}", f"g{i}") for i in range(8)], "text string, label string")
+    right = lambda n: K.predict(K.fit(ex, K.label_indexer(ex), 0.0001, 20, 64, max_features=n), ex).where("label = predicted").count()
+    assert right(2) < 8 and right(1 << 12) == 8
