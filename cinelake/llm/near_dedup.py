@@ -5,10 +5,10 @@ in a circle, a second one fills the circle with distinct numbers. Coordinate k o
 found at the set's positions after turning the circle by k, so two permutations serve all coordinates. Bands of the
 signature put similar sets into common buckets; candidate pairs are confirmed on the full shingle sets.
 
-Equal sets are one class from the start. In each bucket all members are compared with one hub. Members that are still
-apart from their bucket's first group then meet other hubs of it, until a round finds no link. Only what is apart after
-that is compared in full, so large groups of near copies cost a few comparisons for each member and no link between
-groups is lost.
+Equal sets are one class from the start. Then every set is compared with one other of its buckets at a time, which joins
+most of a large group of near copies with one comparison for each member. Sets that still share a bucket with another
+group after that are settled by their rarest shingles: two similar sets must have one of these in common, so no link is
+lost, while sets that merely share common passages never meet.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ CIRCLE = 1 << 18
 SKETCH = 256
 SLACK = 0.2
 
+# Sets are compared with one other for so many rounds before the rarest shingles decide.
+ROUNDS = 2
+# Shingles are counted in so many cells. Cells can be shared, which makes a shingle seem more common; no link depends on it.
+CELLS = 1 << 20
+
 _SIGNED = "doc_id long, n_shingles long, set_id array<long>, sketch array<long>, bands array<long>"
 
 
@@ -123,6 +128,47 @@ def _links(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataF
     return written(both.mapInArrow(_confirm(words, percent), "a long, b long"), "near-links")
 
 
+def _cells(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How many sets have a shingle in each cell, for one partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                np.add.at(counts, (shingle_hashes(text, words) % np.uint64(CELLS)).astype(np.int64), 1)
+        filled = np.flatnonzero(counts)
+        for at in range(0, len(filled), 50_000):
+            some = filled[at : at + 50_000]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["cell", "n"])
+
+    return run
+
+
+def _rarest(words: int, percent: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rarest shingles of each set with their ranks: as many as a similar set can lack, and one more.
+
+    A similar set that is no larger has one of them among fewer of its own, those marked ``short``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, rare, rank, short = [], [], [], []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                shingles = shingle_hashes(text, words)
+                n = len(shingles)
+                long = n - (percent * n + 99) // 100 + 1
+                few = n - (2 * percent * n + 99 + percent) // (100 + percent) + 1
+                order = np.lexsort((shingles, common[(shingles % np.uint64(CELLS)).astype(np.int64)]))[:long]
+                rare.append(shingles[order].view(np.int64))
+                ids.append(np.full(len(order), doc_id))
+                rank.append(np.arange(len(order)))
+                short.append(rank[-1] < few)
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (ids, rare, rank, short)], ["doc_id", "shingle", "rank", "short"])
+
+    return run
+
+
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
@@ -141,8 +187,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     alone = signed.where("doc_id = class_id and set_id is not null").select("doc_id", "n_shingles", "sketch", "bands")
 
     members = alone.select("doc_id", F.explode("bands").alias("bucket"))
-    hubs = written(
-        members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n"), "near-hubs")
+    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = written(members.join(hubs, "bucket"), "near-shared")
     facts = written(
         alone.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -155,25 +200,33 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     def linked(pairs: DataFrame) -> DataFrame:
         one, other = (facts.toDF(x, f"n_{x}", f"sketch_{x}") for x in "ab")
-        hopeful = pairs.where("a != b").distinct().join(one, "a").join(other, "b").where(similar("n_a", "sketch_a", "n_b", "sketch_b"))
+        hopeful = pairs.join(one, "a").join(other, "b").where(similar("n_a", "sketch_a", "n_b", "sketch_b"))
         return _links(hopeful.select("a", "b"), rows, words, percent)
 
-    groups = components(linked(shared.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))))
-    for turn in itertools.count():
+    groups = components(linked(shared.where("hub < doc_id").groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a"))))
+    for turn in range(ROUNDS):
         labelled = shared.join(groups, F.col("doc_id") == F.col("id"), "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-        mixed = written(labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").drop("high"), "near-mixed")
+        mixed = labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by("doc_id", F.struct("group", F.xxhash64("doc_id", F.lit(turn)))).alias("hub")).where("low < high").drop("high")
         apart = written(labelled.join(mixed, "bucket"), "near-apart")
-        hubs = written(
-            apart.where("group = low").groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(turn))).alias("a")), "near-hubs")
-        more = linked(apart.where("group > low").join(hubs, "bucket").select("a", F.col("doc_id").alias("b")))
-        if more.isEmpty():
+        if turn == ROUNDS - 1:
             break
-        groups = components(groups.union(more))  # what is joined already stays so: one link from each member
-
-    apart = written(apart.join(facts, "doc_id").select("bucket", "doc_id", "group", "n_shingles", "sketch"), "near-rest")
-    one, other = (apart.toDF("bucket", x, f"group_{x}", f"n_{x}", f"sketch_{x}") for x in "ab")
-    rest = one.join(other, (one["bucket"] == other["bucket"]) & (F.col("group_a") < F.col("group_b")) & similar("n_a", "sketch_a", "n_b", "sketch_b"))
-    more = _links(rest.select("a", "b").distinct(), rows, words, percent)
+        # Each set meets the member of another group that most of its buckets name.
+        met = apart.where("group > low").groupBy(F.col("doc_id").alias("b")).agg(F.mode("hub", True).alias("a"))
+        groups = components(groups.union(linked(met)))  # what is joined already stays so: one link from each member
+
+    rest = written(apart.select("doc_id", "group").distinct(), "near-rest")
+    left = rows.join(rest, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    common = np.zeros(CELLS, np.int64)
+    for cell in left.select("text").mapInArrow(_cells(words), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toLocalIterator():
+        common[cell["cell"]] = cell["n"]
+    rare = written(left.mapInArrow(_rarest(words, percent, common), "doc_id long, shingle long, rank long, short boolean").join(rest, "doc_id").join(facts.drop("sketch"), "doc_id"), "near-rare")
+    one, other = (rare.toDF(x, "shingle", f"rank_{x}", f"short_{x}", f"group_{x}", f"n_{x}") for x in "ab")
+    larger = (F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") > F.col("b")))
+    # If this is the rarest shingle they share, they share no more than what either has after it.
+    most = F.least(F.col("n_a") - F.col("rank_a"), F.col("n_b") - F.col("rank_b"))
+    enough = most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    met = one.join(other.where("short_b"), "shingle").where(larger & enough & (F.col("group_a") != F.col("group_b")))
+    more = linked(met.select("a", "b").distinct())
     if not more.isEmpty():
         groups = components(groups.union(more))
     return (
