@@ -7,6 +7,7 @@ with the table of pieces.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -20,7 +21,7 @@ from cinelake.llm.common import prepare, read, texts
 VOCABULARY = "word_bpe_49k.json"
 
 # Distinct words a task remembers before it starts a new table; bounds memory, never the result.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 
 
 class WordTable:
@@ -33,10 +34,6 @@ class WordTable:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        pieces = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.pieces = [""] * (max(pieces.values(), default=-1) + 1)
-        for piece, i in pieces.items():
-            self.pieces[i] = piece
         self.ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -50,6 +47,15 @@ class WordTable:
             self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found, strict=True))
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
+
+class PieceTable:
+    """The piece of each id. Decoding needs no tokenizer."""
+
+    def __init__(self, vocabulary: str):
+        content = json.loads(vocabulary)
+        pieces = {i: piece for piece, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
+        self.pieces = [pieces.get(i, "") for i in range(max(pieces, default=-1) + 1)]
+
     def decode(self, ids: bytes) -> str:
         return " ".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -60,42 +66,66 @@ def vocabulary_text(folder: str | None = None) -> str:
         return file.read()
 
 
-def _mapped(rows: DataFrame, vocabulary: str, schema: str, column: Callable[[WordTable, pa.RecordBatch], pa.Array]) -> DataFrame:
-    """``rows`` with one more column, the last one of ``schema``."""
+def _mapped(rows: DataFrame, vocabulary: str, schema: str, start: Callable[[str], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
+    """``rows`` with further columns, the last ones of ``schema``, from the function that ``start`` makes for a task."""
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file, of fixed size
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(shared.value)
+        columns = start(shared.value)
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names[:-1]), column(table, batch)], names)
+                new = columns(batch)
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names[: -len(new)]), *new], names)
 
     return rows.mapInArrow(run, schema)
 
 
+def _encode(vocabulary: str) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+    words = WordTable(vocabulary)
+    return lambda batch: [pa.array(words.encode(batch.column("text").to_pylist()), pa.binary())]
+
+
+def _decode(vocabulary: str) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+    pieces = PieceTable(vocabulary)
+    return lambda batch: [pa.array([pieces.decode(ids or b"") for ids in batch.column("ids").to_pylist()], pa.string())]
+
+
+def _encode_and_decode(vocabulary: str) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+    words, pieces = WordTable(vocabulary), PieceTable(vocabulary)
+
+    def columns(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = words.encode(batch.column("text").to_pylist())
+        return [pa.array(ids, pa.binary()), pa.array(map(pieces.decode, ids), pa.string())]
+
+    return columns
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, ids``: the token ids of every document, packed as little-endian unsigned 32-bit numbers.
 
     Null and empty texts, and texts of white space only, have no ids. Repeated rows are each encoded.
     """
     prepare(docs.sparkSession)
-    return _mapped(texts(docs), vocabulary, "doc_id long, ids binary", lambda table, batch: pa.array(table.encode(batch.column("text").to_pylist()), pa.binary()))
+    return _mapped(texts(docs), vocabulary, "doc_id long, ids binary", _encode)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, ids, text`` for each row of ``doc_id, ids``: the pieces of the ids, with a space between two."""
     prepare(encoded.sparkSession)
-    return _mapped(
-        encoded.select("doc_id", "ids"), vocabulary, "doc_id long, ids binary, text string",
-        lambda table, batch: pa.array([table.decode(ids or b"") for ids in batch.column("ids").to_pylist()], pa.string()))
+    return _mapped(encoded.select("doc_id", "ids"), vocabulary, "doc_id long, ids binary, text string", _decode)
 
 
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256``: every document's ids, and digests of them and of their text."""
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+    """``doc_id, ids, n_tokens, ids_sha256, decoded_sha256``: every document's ids, and digests of them and of their text.
+
+    One Python worker for each task encodes and decodes.
+    """
+    prepare(docs.sparkSession)
+    both = _mapped(texts(docs).select("doc_id", "text"), vocabulary, "doc_id long, ids binary, decoded string", _encode_and_decode)
+    return both.select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
