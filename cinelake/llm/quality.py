@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import lower_ascii, prepare, read, texts
+from cinelake.llm.common import lower_ascii, prepare, read, texts, uniform
 
 # Rows that the fit uses at most, of trusted positives and of unlabelled texts: a sample by hash of the id.
 SAMPLE = 12_000
@@ -95,17 +95,17 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
     return model
 
 
-def _feature_rows(docs: DataFrame) -> np.ndarray:
+def _feature_rows(docs: DataFrame, most: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([features(t) for t in batch.column("text").to_pylist()], pa.list_(pa.float64()))], ["features"])
 
-    return np.array([r[0] for r in docs.select("text").mapInArrow(run, "features array<double>").collect()], float).reshape(-1, FEATURES)
+    return np.array([r[0] for r in docs.select("text").mapInArrow(run, "features array<double>").limit(most).collect()], float).reshape(-1, FEATURES)
 
 
 def _sample(rows: DataFrame, n: int, of: int) -> DataFrame:
     """About ``n`` of ``of`` rows, the same ones each time."""
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(1_000_000 * min(1.0, n / max(of, 1)))).limit(2 * n)
+    return rows.where(uniform("doc_id", F.lit(3)) < n / max(of, 1))
 
 
 def held_out(folds: int = 5):
@@ -116,7 +116,9 @@ def held_out(folds: int = 5):
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
     """Fit on good texts among the labelled rows outside the held-out fold, and on unlabelled texts.
 
-    The share of good texts is estimated from the same labels. Without any label there is no model.
+    The fit takes a random sample of about ``sample`` texts of either kind, so it costs the same for any corpus; only their
+    features leave the tasks. The share of good texts is estimated from all these labels. Without any label there is no
+    model.
     """
     prepare(docs.sparkSession)
     known = labels.where("quality is not null and doc_id is not null").where(~held_out()).select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
@@ -124,8 +126,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     if not n_known:
         return None
     rows = texts(docs)
-    good = _feature_rows(rows.join(F.broadcast(_sample(known.where("quality = 1"), sample, n_good).select("doc_id").distinct()), "doc_id"))
-    unlabelled = _feature_rows(_sample(rows, sample, docs.count()))
+    good = _feature_rows(rows.join(F.broadcast(_sample(known.where("quality = 1"), sample, n_good).select("doc_id").distinct()), "doc_id"), 2 * sample)
+    unlabelled = _feature_rows(_sample(rows, sample, docs.count()), 2 * sample)
     if not len(good) or not len(unlabelled):
         return None
     return fit(good, unlabelled, min(max(n_good / n_known, 0.01), 0.99))

@@ -47,3 +47,13 @@ def test_targets_caps_and_reruns(make_docs, sources):
 def test_no_documents_and_no_words(make_docs):
     assert mix_sources(make_docs([])).count() == 0
     assert {r.taken for r in mix_sources(make_docs([(1, None), (2, "")])).collect()} == {0}
+
+
+def test_a_document_as_long_as_all_others_together(make_docs):
+    """Sources of made-up texts: 200 short ones and one with as many words as all of them. Half the words are wanted, or less, or more."""
+    rows = [(i, "w " * (20000 if i % 201 == 200 else 100)) for i in range(201 * 3)]
+    docs = make_docs(rows, lambda i: f"s{i // 201}").cache()
+    for seed in range(3):
+        for share in (0.2, 0.5, 0.9):
+            got = mix_sources(docs, share=share, seed=seed).groupBy("target").agg({"taken": "sum"}).collect()
+            assert all(abs(taken / target - 1) < 0.02 for target, taken in got), (seed, share, got)
