@@ -20,8 +20,11 @@ from cinelake.llm.common import prepare, read, texts
 
 VOCABULARY = "word_bpe_49k.json"
 
+# Texts are split into words so many bytes at a time, as words take ten times the memory of their text.
+BATCH_BYTES = 1 << 20
+
 # Distinct words a task remembers before it starts a new table; bounds memory, never the result.
-TABLE_WORDS = 200_000
+TABLE_WORDS = 100_000
 
 
 class WordTable:
@@ -106,7 +109,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     Null and empty texts, and texts of white space only, have no ids. Repeated rows are each encoded.
     """
-    prepare(docs.sparkSession)
+    prepare(docs.sparkSession).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return _mapped(texts(docs), vocabulary, "doc_id long, ids binary", _encode)
 
 
@@ -121,7 +124,7 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     One Python worker for each task encodes and decodes.
     """
-    prepare(docs.sparkSession)
+    prepare(docs.sparkSession).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     both = _mapped(texts(docs).select("doc_id", "text"), vocabulary, "doc_id long, ids binary, decoded string", _encode_and_decode)
     return both.select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),

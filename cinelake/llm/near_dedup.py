@@ -117,13 +117,10 @@ def _confirm(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def _links(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (``a, b``) whose full shingle sets are similar enough."""
-    pairs = written(pairs, "near-pairs")
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    found = written(rows.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
+def _links(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the candidate ``pairs`` (``a, b``) whose full shingle sets are similar enough; ``sets`` has their texts."""
     both = (
-        pairs.join(found.toDF("b", "text_b"), "b").join(found.toDF("a", "text_a"), "a")
+        written(pairs, "near-pairs").join(sets.toDF("b", "text_b"), "b").join(sets.toDF("a", "text_a"), "a")
         .sortWithinPartitions("a").select("a", "b", "text_a", "text_b"))
     return written(both.mapInArrow(_confirm(words, percent), "a long, b long"), "near-links")
 
@@ -192,6 +189,8 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     facts = written(
         alone.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", "n_shingles", "sketch"), "near-facts")
+    # Only these texts are ever compared.
+    sets = written(rows.join(facts.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
 
     def similar(n_a: str, sketch_a: str, n_b: str, sketch_b: str) -> Column:
         """Whether two set sizes allow the similarity and the sketches do not rule it out."""
@@ -201,7 +200,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     def linked(pairs: DataFrame) -> DataFrame:
         one, other = (facts.toDF(x, f"n_{x}", f"sketch_{x}") for x in "ab")
         hopeful = pairs.join(one, "a").join(other, "b").where(similar("n_a", "sketch_a", "n_b", "sketch_b"))
-        return _links(hopeful.select("a", "b"), rows, words, percent)
+        return _links(hopeful.select("a", "b"), sets, words, percent)
 
     groups = components(linked(shared.where("hub < doc_id").groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a"))))
     for turn in range(ROUNDS):
@@ -215,10 +214,10 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         groups = components(groups.union(linked(met)))  # what is joined already stays so: one link from each member
 
     rest = written(apart.select("doc_id", "group").distinct(), "near-rest")
-    left = rows.join(rest, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    common = np.zeros(CELLS, np.int64)
+    left = sets.join(rest, "doc_id", "left_semi")
+    common = np.zeros(CELLS, np.int32)
     for cell in left.select("text").mapInArrow(_cells(words), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toLocalIterator():
-        common[cell["cell"]] = cell["n"]
+        common[cell["cell"]] = min(cell["n"], 2**31 - 1)
     rare = written(left.mapInArrow(_rarest(words, percent, common), "doc_id long, shingle long, rank long, short boolean").join(rest, "doc_id").join(facts.drop("sketch"), "doc_id"), "near-rare")
     one, other = (rare.toDF(x, "shingle", f"rank_{x}", f"short_{x}", f"group_{x}", f"n_{x}") for x in "ab")
     larger = (F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") > F.col("b")))
