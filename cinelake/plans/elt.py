@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import json as J
+from cinelake.operators import genre_history
 from cinelake.operators import merge as M
 from cinelake.operators import normalize as N
 from cinelake.operators.catalog import BROADCAST_DIMENSION_LIMIT
@@ -47,6 +48,12 @@ def genre_dimension(spark: SparkSession, root: str) -> DataFrame:
     return P.genre_dimension(landed, genre_map)
 
 
+def genre_names_at_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetched film with its genres named as they were called when its page was fetched."""
+    landed, genre_map = _tables(spark, root, "landed_pages", "genre_map")
+    return genre_history.genre_names_at_fetch(landed, genre_map)
+
+
 def publish_pages(landed: DataFrame, topic_folder: str) -> DataFrame:
     """Publish the records of kept pages of both feeds to a text topic folder; return them."""
     records = P.publishable_records(landed)
