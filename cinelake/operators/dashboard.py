@@ -5,6 +5,9 @@ Every panel is one small aggregate over the analysis frame built by
 aggregation, so the shuffled volume is one row per group per task.  Global
 bounds are scalar subqueries: one-row aggregates evaluated once and used as
 values, with no join.
+
+Most panels also take titles that were counted before: with ``n``, the name of a
+count column, each row stands for that many equal titles.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RATING_CEILING = 10.0
@@ -67,34 +70,51 @@ def filter_catalog(prepared: DataFrame, min_rating: float | None, genres: list[s
     )
 
 
-def kpis(selection: DataFrame) -> DataFrame:
+def _count(n: str | None) -> Column:
+    return F.count(F.lit(1)) if n is None else F.coalesce(F.sum(n), F.lit(0))
+
+
+def _mean_rating(n: str | None) -> Column:
+    return F.avg("rating") if n is None else F.sum(F.col(n) * F.col("rating")) / F.sum(n)
+
+
+def _rating_deviation(n: str | None) -> Column:
+    """Sample standard deviation of the ratings; null for fewer than two."""
+    if n is None:
+        return F.stddev_samp("rating")
+    total, weighted = F.sum(n), F.sum(F.col(n) * F.col("rating"))
+    squares = F.sum(F.col(n) * F.col("rating") * F.col("rating")) - F.try_divide(weighted * weighted, total)
+    return F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), total - 1))
+
+
+def kpis(selection: DataFrame, n: str | None = None) -> DataFrame:
     """``n_titles, avg_rating, year_min, year_max``; mean 0.0 and null years when empty."""
     return selection.agg(
-        F.count(F.lit(1)).alias("n_titles"),
-        F.coalesce(F.avg("rating"), F.lit(0.0)).alias("avg_rating"),
+        _count(n).alias("n_titles"),
+        F.coalesce(_mean_rating(n), F.lit(0.0)).alias("avg_rating"),
         F.min("year").cast("int").alias("year_min"),
         F.max("year").cast("int").alias("year_max"),
     )
 
 
-def titles_per_year(selection: DataFrame) -> DataFrame:
+def titles_per_year(selection: DataFrame, n: str | None = None) -> DataFrame:
     return (
         selection.where(F.col("year").isNotNull())
-        .groupBy("year").agg(F.count(F.lit(1)).alias("n_titles"))
+        .groupBy("year").agg(_count(n).alias("n_titles"))
         .orderBy("year")
     )
 
 
-def rating_per_year(selection: DataFrame) -> DataFrame:
+def rating_per_year(selection: DataFrame, n: str | None = None) -> DataFrame:
     return (
         selection.where(F.col("year").isNotNull())
-        .groupBy("year").agg(F.avg("rating").alias("avg_rating"))
+        .groupBy("year").agg(_mean_rating(n).alias("avg_rating"))
         .orderBy("year")
     )
 
 
-def type_counts(selection: DataFrame) -> DataFrame:
-    return selection.groupBy("type").agg(F.count(F.lit(1)).alias("n_titles")).orderBy("type")
+def type_counts(selection: DataFrame, n: str | None = None) -> DataFrame:
+    return selection.groupBy("type").agg(_count(n).alias("n_titles")).orderBy("type")
 
 
 def _ranked(top: DataFrame, order) -> DataFrame:
@@ -127,18 +147,23 @@ def genre_avg_rating(selection: DataFrame) -> DataFrame:
 
 
 def top_genres_by_count(selection: DataFrame, k: int = TOP_K) -> DataFrame:
+    return most_frequent_genres(genre_items(selection), k)
+
+
+def most_frequent_genres(items: DataFrame, k: int = TOP_K, n: str | None = None) -> DataFrame:
     order = [F.col("n").desc(), F.col("genre").asc()]
-    counts = genre_items(selection).groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
+    counts = items.groupBy("genre").agg(_count(n).alias("n"))
     return _ranked(counts.orderBy(*order).limit(k), order).select("rank", "genre", "n")
 
 
 def top_genres_by_rating(selection: DataFrame, k: int = TOP_K) -> DataFrame:
+    return best_rated_genres(genre_items(selection), k)
+
+
+def best_rated_genres(items: DataFrame, k: int = TOP_K, n: str | None = None) -> DataFrame:
     """Genres by mean rating over their items, rounded to 6 places, ties by genre."""
     order = [F.col("avg_rating").desc(), F.col("genre").asc()]
-    means = (
-        genre_items(selection).groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("n"), F.round(F.avg("rating"), 6).alias("avg_rating"))
-    )
+    means = items.groupBy("genre").agg(_count(n).alias("n"), F.round(_mean_rating(n), 6).alias("avg_rating"))
     return _ranked(means.orderBy(*order).limit(k), order).select("rank", "genre", "n", "avg_rating")
 
 
@@ -154,7 +179,7 @@ def _bounds(values: DataFrame, col: str):
     ).scalar()
 
 
-def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
+def histogram(values: DataFrame, col: str, bins: int, n: str | None = None) -> DataFrame:
     """Equal-width histogram ``bin, bin_lo, bin_hi, n`` with empty bins kept.
 
     Edges are ``lo + i*((hi-lo)/bins)`` with the last edge exactly ``hi``; bin b
@@ -175,8 +200,8 @@ def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
     )
     counts = (
         values.where(x.isNotNull())
-        .select(exact.alias("bin"))
-        .groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+        .select(exact.alias("bin"), *([] if n is None else [n]))
+        .groupBy("bin").agg(_count(n).alias("n"))
     )
     b = F.col("bin")
     edges = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
@@ -192,7 +217,8 @@ def histogram(values: DataFrame, col: str, bins: int) -> DataFrame:
     )
 
 
-def rating_kde(selection: DataFrame, points: int = KDE_POINTS, bins: int = DASHBOARD_BINS) -> DataFrame:
+def rating_kde(selection: DataFrame, points: int = KDE_POINTS, bins: int = DASHBOARD_BINS,
+               n: str | None = None) -> DataFrame:
     """Gaussian density of the ratings on an evenly spaced grid, scaled to histogram counts.
 
     Bandwidth ``h = s * n^(-1/5)`` with ``s`` the sample standard deviation;
@@ -203,17 +229,17 @@ def rating_kde(selection: DataFrame, points: int = KDE_POINTS, bins: int = DASHB
     """
     stats = selection.agg(
         F.struct(
-            F.count("rating").alias("n"),
-            F.stddev_samp("rating").alias("s"),
+            _count(n).alias("n"),
+            _rating_deviation(n).alias("s"),
             F.min("rating").alias("lo"),
             F.max("rating").alias("hi"),
         )
     ).scalar()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    h = stats["s"] * F.pow(n.cast("double"), F.lit(-0.2))
+    lo, hi, total = stats["lo"], stats["hi"], stats["n"]
+    h = stats["s"] * F.pow(total.cast("double"), F.lit(-0.2))
     w = (hi - lo) / F.lit(float(bins))
     step = (hi - lo) / F.lit(float(points - 1))
-    usable = (n >= 2) & (hi > lo)
+    usable = (total >= 2) & (hi > lo)
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
 
     def grid_x(k, lo_, hi_, step_):
@@ -221,7 +247,7 @@ def rating_kde(selection: DataFrame, points: int = KDE_POINTS, bins: int = DASHB
 
     # Scalars enter the kernel lambda as columns (subqueries cannot sit inside lambdas).
     distinct = (
-        selection.groupBy("rating").agg(F.count(F.lit(1)).alias("c")).where(usable)
+        selection.groupBy("rating").agg(_count(n).alias("c")).where(usable)
         .withColumns({"_lo": lo, "_hi": hi, "_step": step, "_h": h})
     )
     contrib = distinct.select(
@@ -280,19 +306,24 @@ def panels(selection: DataFrame) -> DataFrame:
     number drawn there.  Each panel reads ``selection`` again, so pass one that is stored, not one that filters the
     catalog.  An empty selection leaves only the headline numbers.
     """
+    return drawn_panels(selection, genre_items(selection), top_titles(selection))
+
+
+def drawn_panels(titles: DataFrame, items: DataFrame, top: DataFrame, n: str | None = None) -> DataFrame:
+    """``panels`` from its parts: the titles, their genre items, both counted if ``n`` is given, and the ranked top titles."""
     names = ("n_titles", "avg_rating", "year_min", "year_max")
-    headline = kpis(selection).select(F.posexplode(F.array(
-        *(F.struct(F.lit(n).alias("label"), F.col(n).cast("double").alias("value")) for n in names))))
-    types = type_counts(selection).withColumn("pos", F.row_number().over(Window.orderBy("type")))
+    headline = kpis(titles, n).select(F.posexplode(F.array(
+        *(F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value")) for c in names))))
+    types = type_counts(titles, n).withColumn("pos", F.row_number().over(Window.orderBy("type")))
     drawn = [
         _panel("catalog_kpis", headline.select((F.col("pos") + 1).alias("pos"), "col.*"), "pos", label="label", value="value"),
-        _panel("titles_per_year", titles_per_year(selection), "year", value="n_titles"),
-        _panel("rating_per_year", rating_per_year(selection), "year", value="avg_rating"),
-        _panel("rating_histogram", histogram(selection, "rating", DASHBOARD_BINS), "bin", x="bin_lo", value="n"),
-        _panel("rating_kde", rating_kde(selection), "point", x="x", value="y"),
-        _panel("top_genres_by_count", top_genres_by_count(selection), "rank", label="genre", value="n"),
-        _panel("top_genres_by_rating", top_genres_by_rating(selection), "rank", label="genre", value="avg_rating"),
-        _panel("top_titles", top_titles(selection), "rank", label="title", value="rating"),
+        _panel("titles_per_year", titles_per_year(titles, n), "year", value="n_titles"),
+        _panel("rating_per_year", rating_per_year(titles, n), "year", value="avg_rating"),
+        _panel("rating_histogram", histogram(titles, "rating", DASHBOARD_BINS, n), "bin", x="bin_lo", value="n"),
+        _panel("rating_kde", rating_kde(titles, n=n), "point", x="x", value="y"),
+        _panel("top_genres_by_count", most_frequent_genres(items, n=n), "rank", label="genre", value="n"),
+        _panel("top_genres_by_rating", best_rated_genres(items, n=n), "rank", label="genre", value="avg_rating"),
+        _panel("top_titles", top, "rank", label="title", value="rating"),
         _panel("type_counts", types, "pos", label="type", value="n_titles"),
     ]
     return reduce(DataFrame.unionByName, drawn)
