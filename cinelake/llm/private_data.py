@@ -1,15 +1,20 @@
 """Finding and sanitising personal data.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, payment cards and phone numbers. Hiding them is
-not enough when a nearby word gives them away, so the corpus tells how much each word near an entity discloses. The
+not enough when another word of the text gives them away, so the corpus tells how much each word discloses. The
 information that term t carries about entity e is log p(t, e) / (p(t) p(e)), with shares of documents; divided by what
 there is to know, -log p(e), it is 1 when the term occurs with the entity only. Terms above one threshold are removed,
-those above a lower one are replaced by a general word.
+those above a lower one are replaced by a general word, wherever they stand in a text that holds the entity.
+
+Only an entity that several different texts hold can be told from chance. Entities that occur in the same texts carry
+the same information, so they are counted as one: a list of addresses in two texts costs no more than one address.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.common import prepare, read, texts, written
@@ -25,11 +30,13 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 TERM = r"\p{L}[\p{L}\p{N}_'-]{2,}+"
 
-NEAR = 48           # characters on each side of an entity in which terms can disclose it
-SUPPORT = 2         # documents in which a term must occur near an entity
+SUPPORT = 2         # different texts that must hold a term together with the entity
 REMOVE = 0.8        # share of the entity's information from which a term is removed
 GENERALISE = 0.6    # and from which it is replaced by a general word
 
+BLOCK = 64          # matches whose places are summed up together
+PAGE = 1024         # code points of a text that are sanitised together
+
 _SPAN = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
@@ -60,19 +67,39 @@ def _valid(kind: str, value: Column) -> Column:
     return size.between(8, 15) if kind == "phone" else F.lit(True)
 
 
-def _located(text: Column, pattern: str, kind: int, valid=lambda value: F.lit(True), offset: Column | int = 0) -> Column:
-    """Spans of the valid matches of ``pattern`` in code points: what lies between matches gives their places."""
-    between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _located(text: Column, pattern: str, kind: int) -> Column:
+    """Spans of all matches of ``pattern`` in code points: what lies between matches gives their places.
+
+    Widths are summed up in blocks, so that the work does not grow with the square of the matches.
+    """
+    pieces = F.filter(
+        F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda skipped, match: F.struct(
+            F.length(skipped).alias("skipped"), (F.length(skipped) + F.length(match)).alias("width"), match.alias("match"))),
+        lambda piece: piece["match"].isNotNull())
+    width = lambda some: F.aggregate(some, F.lit(0), lambda total, piece: total + piece["width"])
+
+    def in_blocks(pieces: Column) -> Column:
+        last = F.greatest(F.floor((F.size(pieces) - 1) / BLOCK), F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda block: F.slice(pieces, block * BLOCK + 1, BLOCK))
+
+    def block_starts(blocks: Column) -> Column:
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        add = lambda state, block: F.struct((state["at"] + width(block)).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+        return F.aggregate(blocks, first, add, lambda state: state["starts"])
+
+    def spans(block: Column, at: Column) -> Column:
+        def span(piece: Column, i: Column) -> Column:
+            before = at + width(F.slice(block, F.lit(1), i))
+            return F.struct(F.lit(kind).alias("kind"), (before + piece["skipped"]).alias("start"), (before + piece["width"]).alias("end"), piece["match"].alias("value"))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["skipped"])
-        end = start + F.length(piece["match"])
-        span = F.array(F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), piece["match"].alias("value")))
-        return F.struct(end.alias("at"), F.when(valid(piece["match"]), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        return F.transform(block, span)
 
-    pieces = F.filter(F.zip_with(between, matches, lambda skipped, match: F.struct(skipped.alias("skipped"), match.alias("match"))), lambda p: p["match"].isNotNull())
-    first = F.struct((F.lit(0) + offset).cast("int").alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(pieces, first, add, lambda state: state["spans"])
+    return _let(_let(pieces, in_blocks), lambda blocks: F.flatten(F.zip_with(blocks, block_starts(blocks), spans))).cast(_SPAN)
 
 
 def entities(text: Column) -> Column:
@@ -80,83 +107,109 @@ def entities(text: Column) -> Column:
     marks = {"email": "@", "phone": "+"}
     found = []
     for number, (kind, pattern) in enumerate(PATTERNS.items()):
-        spans = _located(text, pattern, number, lambda value, kind=kind: _valid(kind, value))
+        spans = F.filter(_located(text, pattern, number), lambda span: _valid(kind, span["value"]))
         possible = text.contains(marks[kind]) if kind in marks else text.rlike("[0-9]")
         found.append(F.when(possible, spans).otherwise(F.array().cast(_SPAN)))
     return F.concat(*found)
 
 
-def _context(text: Column, span: Column) -> Column:
-    """Whole words near a span, with their places in the text; words cut at the border of the context don't count."""
-    low, high = F.greatest(span["start"] - NEAR, F.lit(0)), span["end"] + NEAR
-    before = F.substring(text, low + 1, span["start"] - low)
-    before_cut = F.when(low > 0, F.regexp_extract(before, r"\A[\p{L}\p{N}_'-]*+", 0)).otherwise("")
-    after = F.substring(text, span["end"] + 1, F.lit(NEAR))
-    after_kept = F.when(F.length(text) > high, F.regexp_replace(after, r"(?<![\p{L}\p{N}_'-])[\p{L}\p{N}_'-]++\z", "")).otherwise(after)
-    term = len(PATTERNS)
-    return F.concat(
-        _located(F.substring(before, F.length(before_cut) + 1, F.lit(NEAR)), TERM, term, offset=low + F.length(before_cut)),
-        _located(after_kept, TERM, term, offset=span["end"]))
+def _disclosing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``version, terms`` for each text with words that disclose one of its entities, with the places of these words."""
+    holders = written(
+        found.select("version", F.explode(F.array_distinct(F.transform("base", lambda s: F.concat_ws(":", s["kind"], s["value"])))).alias("entity"))
+        .groupBy("version", "entity").agg(F.count("*").alias("n_docs")), "private-holders")
+    # Entities with the same holders form one group.
+    grouped = (
+        holders.groupBy("entity").agg(
+            F.count("*").alias("n_texts"), F.sum("n_docs").alias("n_entity"), F.bit_xor("version").alias("one"), F.bit_xor(F.xxhash64("version")).alias("other"))
+        .where(F.col("n_texts") >= SUPPORT).select("entity", "n_entity", F.xxhash64("n_texts", "n_entity", "one", "other").alias("group")))
+    groups = (
+        holders.join(grouped, "entity").select("version", "n_docs", "group", "n_entity").distinct()
+        .groupBy("version", "n_docs").agg(F.collect_list(F.struct("group", "n_entity")).alias("groups")))
+    held = written(rows.select("version", "text").join(groups, "version").dropDuplicates(["version"]), "private-texts")
+
+    distinct_words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("word")
+    pairs = held.select("version", "n_docs", "groups", distinct_words).select("version", "n_docs", "word", F.inline("groups"))
+    together = pairs.groupBy("group", "n_entity", "word").agg(F.sum("n_docs").alias("n_pair"), F.count("*").alias("n_texts")).where(F.col("n_texts") >= SUPPORT)
+    words = rows.select(distinct_words).groupBy("word").agg(F.count("*").alias("n_word"))
+    total = float(found.count())
+    information = F.log(F.lit(total) * F.col("n_pair") / F.col("n_word") / F.col("n_entity"))
+    # With as many words as texts, one would meet the entity this often by chance.
+    chance = F.log(F.lit(total)) if total else F.lit(0.0)
+    disclosing = (
+        together.join(words, "word").where((F.col("n_entity") < total) & (F.col("n_texts") * information >= chance))
+        .withColumn("share", information / F.log(F.lit(total) / F.col("n_entity"))).where(F.col("share") >= GENERALISE)
+        .select("group", "word", "share"))
+    hidden = written(pairs.join(disclosing, ["group", "word"]).groupBy("version", "word").agg(F.max("share").alias("share")), "private-terms")
+
+    told = hidden.select("version").distinct()
+    value = F.when(F.col("share") < REMOVE, F.concat(F.lit("~"), "value")).otherwise(F.col("value"))
+    terms = (
+        held.join(told, "version", "left_semi").select("version", F.inline(_located(F.col("text"), TERM, len(PATTERNS))))
+        .withColumn("word", F.lower("value")).join(hidden, ["version", "word"]).select("version", "kind", "start", "end", value.alias("value")))
+    base = found.join(told, "version", "left_semi").dropDuplicates(["version"]).select("version", F.inline("base"))
+    # A term that overlaps an entity is hidden with it.
+    is_base = F.col("kind") < len(PATTERNS)
+    onwards, backwards = (Window.partitionBy("version").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0) for order in (("start", "kind"), (F.desc("start"), "kind")))
+    return (
+        terms.union(base)
+        .withColumn("reached", F.max(F.when(is_base, F.col("end"))).over(onwards))
+        .withColumn("next", F.min(F.when(is_base, F.col("start"))).over(backwards))
+        .where(~is_base & (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("next", "end") >= F.col("end")))
+        .groupBy("version").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", "value"))).alias("terms")))
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, spans`` for each row: entities, and terms near them that disclose too much.
+    """``doc_id, version, spans`` for each row: entities, and terms anywhere in the text that disclose too much of them.
 
     ``version`` is a hash of the text. A span has its kind (a place in ``KINDS``), start and end (exclusive) in code
     points, and value; the value of a term that is to be generalised starts with ``~``. Null and empty texts have no
-    spans. Rows that repeat an id with the same text count as one document.
+    spans. Null and repeated ids are treated like any other; copies of a text count as documents, but only different
+    texts can show that a term discloses an entity.
     """
     prepare(docs.sparkSession)
     rows = texts(docs).withColumn("version", F.xxhash64("text"))
-    # The generator makes Spark evaluate the patterns once for each text.
-    based = rows.select("doc_id", "version", "text", F.explode(F.array(entities(F.col("text")))).alias("base"))
-    found = written(
-        based.select("doc_id", "version", "base", F.transform("base", lambda s: F.struct(
-            F.concat_ws(":", s["kind"], s["value"]).alias("entity"), _context(F.col("text"), s).alias("terms"))).alias("near")), "private-found")
-    near = written(
-        found.select("doc_id", "version", F.explode("near").alias("near"), "base")
-        .select("doc_id", "version", "near.entity", "base", F.explode("near.terms").alias("term"))
-        .where(~F.exists("base", lambda s: (s["start"] < F.col("term.end")) & (F.col("term.start") < s["end"])))
-        .select("doc_id", "version", "entity", F.lower("term.value").alias("word"), "term"), "private-near")
-
-    holders = found.select("doc_id", "version", F.explode(F.array_distinct("near.entity")).alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = near.select("doc_id", "version", "entity", "word").distinct().groupBy("entity", "word").agg(F.count("*").alias("n_pair")).where(F.col("n_pair") >= SUPPORT)
-    words = (
-        rows.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("word"))
-        .groupBy("word").agg(F.count("*").alias("n_word")))
-    total = F.lit(float(found.count()))
-    information = F.log(total * F.col("n_pair") / F.col("n_word") / F.col("n_entity"))
-    disclosing = written(
-        pairs.join(holders, "entity").join(words, "word").where(F.col("n_entity") < total)
-        .withColumn("share", information / F.log(total / F.col("n_entity"))).where(F.col("share") >= GENERALISE)
-        .select("entity", "word", "share"), "private-terms")
-    value = F.when(F.col("share") < REMOVE, F.concat(F.lit("~"), "term.value")).otherwise(F.col("term.value"))
-    terms = (
-        near.join(disclosing, ["entity", "word"])
-        .groupBy("doc_id", "version", "term.kind", "term.start", "term.end").agg(F.max(value).alias("value"))
-        .groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end", "value"))).alias("terms")))
+    found = written(rows.select("doc_id", "version", entities(F.col("text")).alias("base")), "private-found")
     return (
-        found.select("doc_id", "version", "base").join(terms, ["doc_id", "version"], "left")
+        found.join(_disclosing_terms(rows, found), "version", "left")
         .select("doc_id", "version", F.concat("base", F.coalesce("terms", F.array().cast(_SPAN))).alias("spans")))
 
 
 def sanitised(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``doc_id, text`` with entities and disclosing terms replaced by their kind in brackets.
+    """``doc_id, text`` for each row, with entities and disclosing terms replaced by their kind in brackets.
 
     General terms become ``[word]``; removed ones leave ``[...]``. Where spans overlap, the first one stands for all.
+    Texts are cut into pages, so that one with very many spans takes no longer than as much text in many documents.
     """
     names = F.array(*(F.lit(f"[{k}]") for k in PATTERNS), F.lit("[...]"))
-
-    def add(state: Column, span: Column) -> Column:
-        label = F.when(span["value"].startswith("~"), F.lit("[word]")).otherwise(F.element_at(names, span["kind"] + 1))
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= state["at"], F.concat(state["out"], gap, label)).otherwise(state["out"]).alias("out"))
-
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["value"].alias("value"))))
-    rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    rows = texts(docs).withColumn("version", F.xxhash64("text")).join(found.dropDuplicates(["doc_id", "version"]), ["doc_id", "version"])
-    return rows.select("doc_id", F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, rest).alias("text"))
+    label = F.when(F.col("value").startswith("~"), F.lit("[word]")).otherwise(F.element_at(names, F.col("kind") + 1))
+    earlier = Window.partitionBy("version").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    spans = written(found.where(F.size("spans") > 0).dropDuplicates(["version"]).select("version", "spans"), "private-spans")
+    page_of = lambda place: F.floor(place / PAGE).cast("int")
+    cuts = (
+        spans.select("version", F.inline("spans")).withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .select("version", F.greatest("start", "reached").alias("start"), "end", F.when(F.col("start") >= F.col("reached"), label).otherwise("").alias("label"))
+        .where("start < end")
+        .select("*", F.explode(F.sequence(page_of(F.col("start")), page_of(F.col("end") - 1))).alias("page"))
+        .groupBy("version", "page").agg(F.array_sort(F.collect_list(F.struct(
+            F.greatest(F.col("start") - F.col("page") * PAGE, F.lit(0)).alias("start"),
+            F.least(F.col("end") - F.col("page") * PAGE, F.lit(PAGE)).alias("end"),
+            F.when(F.col("page") == page_of(F.col("start")), F.col("label")).otherwise("").alias("label")))).alias("cuts")))
+
+    def cut(state: Column, span: Column) -> Column:
+        gap = F.substring(F.col("piece"), state["at"] + 1, span["start"] - state["at"])
+        return F.struct(span["end"].alias("at"), F.concat(state["out"], gap, span["label"]).alias("out"))
+
+    rest = lambda state: F.concat(state["out"], F.substring(F.col("piece"), state["at"] + 1, F.lit(PAGE)))
+    clean = F.aggregate("cuts", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, rest)
+    rows = texts(docs).withColumn("version", F.xxhash64("text"))
+    cleaned = (
+        rows.join(spans.select("version"), "version", "left_semi").dropDuplicates(["version"])
+        .select("version", F.posexplode(F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PAGE}}}"), F.lit(0))).alias("page", "piece"))
+        .join(cuts, ["version", "page"], "left")
+        .groupBy("version").agg(F.array_sort(F.collect_list(F.struct("page", F.coalesce(clean, "piece").alias("piece")))).alias("pages"))
+        .select("version", F.array_join("pages.piece", "").alias("cleaned")))
+    return rows.join(cleaned, "version", "left").select("doc_id", F.coalesce("cleaned", "text").alias("text"))
 
 
 def span_digest(found: DataFrame) -> DataFrame:

@@ -63,5 +63,35 @@ def test_terms_that_give_an_entity_away_are_hidden(make_docs):
         assert clean[i] == text.replace("Zorblat", "[...]").replace("zed@ex.org", "[email]")
 
 
+def test_terms_far_from_the_entity_are_hidden_everywhere(make_docs):
+    rng = random.Random(3)
+    common = ["river", "stone", "light", "over"]
+    some = lambda n: " ".join(rng.choices(common, k=n))
+    plain = [(i, some(12)) for i in range(300)]
+    told = [(1000 + i, f"Zorblat {some(9)}, {some(30 + i)} zed@ex.org {some(300)} zorblat {some(3)}") for i in range(4)]
+    docs = make_docs([*plain, *told, (None, told[0][1]), (1000, some(5))])
+    rows = sanitised(docs, find_private_data(docs)).collect()
+    assert len(rows) == 306
+    hide = lambda text: text.replace("Zorblat", "[...]").replace("zorblat", "[...]").replace("zed@ex.org", "[email]")
+    assert sorted(r.text for r in rows if "[" in r.text) == sorted(hide(text) for _, text in [*told, told[0]])
+
+
+def test_words_that_share_a_text_by_chance_stay(make_docs):
+    rng = random.Random(4)
+    rows = [(i, f"{' '.join(rng.choices('abcdefghijkl', k=9))} word{chr(97 + i % 26)}{chr(97 + i // 26)}" + " office@ex.org" * (i % 3 == 0)) for i in range(300)]
+    rows += [(i + 1000, text + " more") for i, text in rows[:60]]
+    assert all("term" not in r.spans for r in span_digest(find_private_data(make_docs(rows))).collect())
+
+
+def test_a_text_with_very_many_addresses(make_docs):
+    text = " ".join(f"10.{i >> 16}.{i >> 8 & 255}.{i & 255} é" for i in range(100_000))
+    docs = make_docs([(1, text), (2, text + " end"), (3, "none")])
+    found = find_private_data(docs)
+    spans = {r.doc_id: r for r in span_digest(found).collect()}
+    assert spans[1].base_sha256 == spans[2].base_sha256 == hashlib.sha256(",".join(brute(text)).encode()).hexdigest()
+    clean = {r.doc_id: r.text for r in sanitised(docs, found).collect()}
+    assert clean[1] == " ".join(["[ip] é"] * 100_000)
+
+
 def test_no_documents(make_docs):
     assert span_digest(find_private_data(make_docs([]))).count() == 0
