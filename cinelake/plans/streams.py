@@ -31,3 +31,9 @@ def stream_score_synopses(spark: SparkSession, root: str) -> DataFrame:
 
     model, _ = K.load(ensure_model(spark, root))
     return jobs.stream_score_synopses(spark, root, model, run_folder(spark, "stream_score_synopses"))
+
+
+def feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Daily report of what arrived on the topic, kept while reading it as a stream."""
+    configure(spark)
+    return jobs.stream_feed_health(spark, root, run_folder(spark, "feed_health"))

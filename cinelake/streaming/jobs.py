@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import raw_tables
+from cinelake.operators import feed_health, raw_tables
 from cinelake.schemas import LANDED_DDL, RAW_DDL, REQUESTS_DDL, TOPIC_DDL
 from cinelake.sources import pages as P
 from cinelake.sources.pages import PAGE_KEY
@@ -96,4 +96,13 @@ def stream_score_synopses(spark: SparkSession, tables_dir: str, model, folder: s
     return tables.read_versions(spark, f"{folder}/scores", "request_id bigint, predicted_genre string")
 
 
-__all__ = ["stream_topic_to_lake", "stream_publish_pages", "stream_score_synopses", "RAW_DDL"]
+def stream_feed_health(spark: SparkSession, tables_dir: str, folder: str, runs: int = 2, files_per_batch: int = 1) -> DataFrame:
+    """Watch the topic in bounded runs that resume where the last one stopped; return the report of all days so far."""
+    arrived = f"{folder}/arrivals"
+    for _ in range(runs):
+        run_bounded(file_stream(spark, tables_dir, "topic_messages", TOPIC_DDL, files_per_batch),
+                    lambda batch, batch_id: tables.write_version(feed_health.arrivals(batch), arrived, batch_id), f"{folder}/checkpoint")
+    return feed_health.feed_health(tables.read_versions(spark, arrived, feed_health.ARRIVALS_DDL))
+
+
+__all__ = ["stream_feed_health", "stream_topic_to_lake", "stream_publish_pages", "stream_score_synopses", "RAW_DDL"]
