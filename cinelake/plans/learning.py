@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cinelake.ml import classifier as K
 from cinelake.ml import examples as X
+from cinelake.ml import genre_sets
 from cinelake.functions.genres import UNKNOWN
+from cinelake.operators.catalog import title_genres
 from cinelake.session import configure, run_folder, shared_root
 from cinelake.sources import storage, tables
 from cinelake.sources.tables import read_table
@@ -142,6 +144,30 @@ def fill_unknown_genres(spark: SparkSession, root: str) -> DataFrame:
     return fill_unknown(_split_examples(spark, root, run_folder(spark, "fill_unknown_genres")))
 
 
+def predict_genre_sets(examples: DataFrame, home: str) -> DataFrame:
+    """``id, genres, predicted`` for the held-out rows of ``id, text, genres, is_test``; the model is saved under ``home``.
+
+    Without a training row there is nothing to predict, and the result is empty.
+    """
+    train = examples.where(~F.col("is_test"))
+    asked = examples.where("is_test").select("id", "text", "genres")
+    if train.isEmpty():
+        return asked.select("id", "genres", F.col("genres").alias("predicted")).limit(0)
+    model = genre_sets.fit(train)
+    path = K.save(model, home, K.DEFAULTS, K.loss_history(model), X.vocabulary(train), genre_sets.predict(model, asked).drop("text"))
+    return examples.sparkSession.read.parquet(f"{path}/predictions")
+
+
+def predict_all_genres(spark: SparkSession, root: str) -> DataFrame:
+    """All genres of each held-out title that has any, as predicted from its text."""
+    configure(spark)
+    folder = run_folder(spark, "predict_all_genres")
+    known = title_genres(read_table(spark, root, "catalog_media"), read_table(spark, root, "genre_map")).where(F.col("genre") != UNKNOWN)
+    genres = known.groupBy("id").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
+    examples = X.split(_examples(spark, root)).select("id", "text", "is_test").join(genres, "id")
+    return predict_genre_sets(spark.read.parquet(tables.write_version(examples, f"{folder}/examples", 0)), f"{folder}/model")
+
+
 def model_home(spark: SparkSession, root: str) -> str:
     """Model folder for the current contents of the input tables (a new folder when they change)."""
     inputs = [f"{root.rstrip('/')}/{name}.parquet" for name in ("catalog_media", "genre_map")]
