@@ -113,6 +113,15 @@ def entities(text: Column) -> Column:
     return F.concat(*found)
 
 
+def _with_entities(rows: DataFrame) -> DataFrame:
+    """``doc_id, version, base, holder``: entities of each row, and its text if there are any.
+
+    Few texts hold an entity, and only these are looked at again, so the others never cross the network.
+    """
+    found = rows.withColumn("base", entities(F.col("text")))
+    return found.select("doc_id", "version", "base", F.when(F.size("base") > 0, F.col("text")).alias("holder"))
+
+
 def _disclosing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
     """``version, terms`` for each text with words that disclose one of its entities, with the places of these words."""
     holders = written(
@@ -126,7 +135,8 @@ def _disclosing_terms(rows: DataFrame, found: DataFrame) -> DataFrame:
     groups = (
         holders.join(grouped, "entity").select("version", "n_docs", "group", "n_entity").distinct()
         .groupBy("version", "n_docs").agg(F.collect_list(F.struct("group", "n_entity")).alias("groups")))
-    held = written(rows.select("version", "text").join(groups, "version").dropDuplicates(["version"]), "private-texts")
+    holding = found.where(F.col("holder").isNotNull()).select("version", F.col("holder").alias("text"))
+    held = written(holding.join(groups, "version").dropDuplicates(["version"]), "private-texts")
 
     distinct_words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("word")
     pairs = held.select("version", "n_docs", "groups", distinct_words).select("version", "n_docs", "word", F.inline("groups"))
@@ -169,7 +179,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     """
     prepare(docs.sparkSession)
     rows = texts(docs).withColumn("version", F.xxhash64("text"))
-    found = written(rows.select("doc_id", "version", entities(F.col("text")).alias("base")), "private-found")
+    found = written(_with_entities(rows), "private-found")
     return (
         found.join(_disclosing_terms(rows, found), "version", "left")
         .select("doc_id", "version", F.concat("base", F.coalesce("terms", F.array().cast(_SPAN))).alias("spans")))

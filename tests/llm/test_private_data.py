@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from cinelake.llm.private_data import find_private_data, sanitised, span_digest
+from pyspark.sql import functions as F
+
+from cinelake.llm.private_data import _with_entities, find_private_data, sanitised, span_digest
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -95,3 +97,8 @@ def test_a_text_with_very_many_addresses(make_docs):
 
 def test_no_documents(make_docs):
     assert span_digest(find_private_data(make_docs([]))).count() == 0
+
+
+def test_only_texts_with_entities_are_looked_at_again(make_docs):
+    rows = make_docs([(1, "plain words"), (2, "write to ann@example.org"), (3, "10.0.0.999")]).withColumn("version", F.xxhash64("text"))
+    assert {r.doc_id: r.holder for r in _with_entities(rows).collect()} == {1: None, 2: "write to ann@example.org", 3: None}
