@@ -1,15 +1,17 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Every token is a customer in the restaurant of its context, the token before it; contexts are dealt by hash over a
-fixed number of restaurants, so a frequent word has one nearly to itself. All of them share one parent, which serves
-single tokens and has a uniform base. A table in a context restaurant is a customer of the parent.
-
-Counts of (context, token) live in buckets by token, so the seating of a token in all restaurants is drawn in one place.
-A Gibbs sweep draws the number of tables of every dish from its full conditional, given the totals of the last sweep;
-then the totals, one number for each restaurant, are added up. Predictions are averages over the last sweeps. Sweeps
-are reproducible from their seeds, so no seating is stored.
-
-Texts are scored in chunks: a chunk asks the buckets once for each of its distinct pairs.
+Every token is a customer in the restaurant of its context, the token before it; every token that occurs has a restaurant
+of its own. All of them share one parent, which serves single tokens and has a uniform base. A table in a context
+restaurant is a customer of the parent.
+
+Two tables hold the model, both in buckets of packed numbers: the tokens with their counts, and the pairs of neighbouring
+tokens. A pair seen once has one table whatever the draw, so only repeated pairs are kept, and single ones that texts
+to be scored ask for. A Gibbs sweep draws the number of tables of every repeated pair from its full conditional. Then each
+bucket of pairs tells the buckets of tokens how many customers share a table, and hears how many tables the restaurants
+of its contexts have and how well its tokens are known to the parent. No bucket holds all pairs of a frequent token, and
+only sums over the corpus reach the driver. Predictions are averages over the last sweeps.
+
+Texts are scored in chunks: a chunk asks the buckets once for each of its distinct tokens and pairs.
 """
 
 from __future__ import annotations
@@ -22,99 +24,170 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.common import chunked, lower_ascii, prepare, read, texts, word_hashes, written
+from cinelake.llm.common import chunked, lower_ascii, mix, prepare, read, texts, word_hashes, written
 
-CONTEXTS = 64
 SWEEPS, BURN_IN = 3, 1
 STRENGTH = 1.0
 EXACT = 64              # customers up to which a table count is drawn exactly
 CHUNK_BYTES = 8 << 20
 FLUSH_TOKENS = 3_000_000
 
-_LOW = np.uint64(CONTEXTS - 1)
-_END = np.uint64(0x5DEECE66D1234567) & ~_LOW
-_COUNTS = "bucket int, words binary, widths binary, contexts binary, counts binary"
+_END = np.uint64(0x5DEECE66D1234567)
+_SHORT = np.uint64(16)  # tokens of pairs, and pairs, are known by the upper 48 bits of their hashes
+_TOKENS = "bucket int, tokens binary, counts binary"
+_PAIRS = "bucket int, tokens binary, contexts binary, counts binary, asked binary, once long, twice long"
+_SPARE = "bucket int, sender int, tokens binary, spare_tables binary, spare_customers binary"
+_STANDING = ("sweep int, bucket int, sender int, tokens binary, counts binary, tables binary, customers binary, parent_tables binary, "
+             "all_customers long, all_tables long, once long, twice long")
+_ASKED = "chunk int, bucket int, asked binary"
+_ANSWERS = "chunk int, bucket int, own binary, counts binary, tables binary, shares binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _codes(text: str) -> np.ndarray:
-    """A text's tokens and its end, each with the restaurant of the token before it in the low bits."""
-    tokens = np.append(word_hashes(lower_ascii(text.encode())) & ~_LOW, _END)
-    before = np.concatenate([[_END], tokens[:-1]])
-    return tokens | ((before >> np.uint64(40)) & _LOW)
+def _tokens(found: list[str]) -> list[np.ndarray]:
+    """The tokens of each text and its end."""
+    return [np.append(word_hashes(lower_ascii(t.encode())), _END) for t in found]
+
+
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each one in joined texts; a text begins after the end of another."""
+    return np.concatenate([[_END], tokens[:-1]])
+
 
+def _pair(tokens: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """One number for a short token in a short context, itself short."""
+    return mix(mix(contexts) + tokens) >> _SHORT
 
-def _packed(codes: np.ndarray, **values: np.ndarray) -> dict[str, bytes]:
-    """Sorted distinct codes as distinct words, contexts for each word, and the contexts."""
-    words = codes & ~_LOW
-    first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))[: len(codes)]
-    return {"words": words[first].tobytes(), "widths": np.diff(np.append(first, len(codes))).astype(np.uint8).tobytes(),
-            "contexts": (codes & _LOW).astype(np.uint8).tobytes()} | {k: v.tobytes() for k, v in values.items()}
 
+def _pack(short: np.ndarray) -> bytes:
+    return np.ascontiguousarray(short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
 
-def _unpacked(row: dict) -> np.ndarray:
-    words, widths = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["widths"], np.uint8)
-    return np.repeat(words, widths) | np.frombuffer(row["contexts"], np.uint8).astype(np.uint64)
 
+def _unpack(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
 
-def _slices(codes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """Sorted codes by bucket; a word is in one bucket."""
-    bucket = (codes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+
+def _slices(short: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+    """Sorted short numbers by bucket."""
+    bucket = (short >> _SHORT) * np.uint64(buckets) >> np.uint64(32)
     edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
     yield from ((b, slice(edges[b], edges[b + 1])) for b in range(buckets) if edges[b] < edges[b + 1])
 
 
-def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))[: len(codes)]
-    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where each distinct key begins in it."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))[: len(keys)]
+
+
+def _sum(values: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values[order], first) if len(first) else values[:0]
+
+
+def _find(what: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``what`` in a sorted array, and whether it is there."""
+    at = np.minimum(np.searchsorted(among, what), max(len(among) - 1, 0))
+    return at, among[at] == what if len(among) else np.zeros(len(what), bool)
+
+
+def _pick(values: np.ndarray, at: np.ndarray, there: np.ndarray, otherwise: float = 0) -> np.ndarray:
+    return np.where(there, values[at], otherwise) if len(values) else np.full(len(at), otherwise)
+
+
+def _longs(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.int64)
 
 
 def _table(rows: list[dict], schema: str) -> pa.Table:
     kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
     columns = [c.split() for c in schema.split(", ")]
-    return pa.table({name: pa.array([r[name] for r in rows], kinds[kind]) for name, kind in columns})
+    return pa.table({name: pa.array([r.get(name) for r in rows], kinds[kind]) for name, kind in columns})
 
 
-def _count(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _counted(count: Callable[[np.ndarray, np.ndarray], list[dict]], schema: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``count`` to the joined tokens of many texts, and to whether each token's text is held out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        out: list[np.ndarray] = []
 
         def rows() -> Iterator[pa.RecordBatch]:
-            codes, counts = np.unique(np.concatenate(held), return_counts=True)
-            found = [{"bucket": b} | _packed(codes[at], counts=counts[at].astype(np.uint64)) for b, at in _slices(codes, buckets)]
-            yield from _table(found, _COUNTS).to_batches()
+            yield from _table(count(np.concatenate(held), np.repeat(out, [len(t) for t in held])), schema).to_batches()
 
         for batch in batches:
-            held += map(_codes, batch.column("text").to_pylist())
+            held += _tokens(batch.column("text").to_pylist())
+            out += batch.column("held_out").to_pylist()
             if sum(map(len, held)) > FLUSH_TOKENS:
                 yield from rows()
-                held = []
+                held, out = [], []
         if held:
             yield from rows()
 
     return run
 
 
-def _merge(table: pa.Table) -> pa.Table:
+def _count_tokens(buckets: int) -> Callable[[np.ndarray, np.ndarray], list[dict]]:
+    def count(tokens: np.ndarray, held_out: np.ndarray) -> list[dict]:
+        found, counts = np.unique(tokens[~held_out], return_counts=True)
+        return [{"bucket": b, "tokens": found[at].tobytes(), "counts": counts[at].astype(np.int64).tobytes()}
+                for b, at in _slices(found >> _SHORT, buckets)]
+
+    return count
+
+
+def _merge_tokens(table: pa.Table) -> pa.Table:
+    tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint64)
+    order, first = _groups(tokens)
+    counts = _sum(_longs(b"".join(table["counts"].to_pylist())), order, first)
+    return _table([{"bucket": table["bucket"][0].as_py(), "tokens": tokens[order][first].tobytes(), "counts": counts.tobytes()}], _TOKENS)
+
+
+def _count_pairs(buckets: int) -> Callable[[np.ndarray, np.ndarray], list[dict]]:
+    def count(tokens: np.ndarray, held_out: np.ndarray) -> list[dict]:
+        contexts, tokens = _before(tokens) >> _SHORT, tokens >> _SHORT
+        pairs = _pair(tokens, contexts)
+        order, first = _groups(pairs)
+        asked = _sum(held_out.astype(np.int64), order, first)
+        counts = np.diff(np.append(first, len(order))) - asked
+        at = order[first]
+        return [{"bucket": b, "tokens": _pack(tokens[at[s]]), "contexts": _pack(contexts[at[s]]), "counts": counts[s].astype(np.uint32).tobytes(),
+                 "asked": np.packbits(asked[s] > 0).tobytes()} for b, s in _slices(pairs[at], buckets)]
+
+    return count
+
+
+def _merge_pairs(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
-    counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.uint64)
-    codes, counts = _merged(np.concatenate([_unpacked(r) for r in rows]), counts)
-    return _table([{"bucket": rows[0]["bucket"]} | _packed(codes, counts=counts)], _COUNTS)
+    tokens, contexts = (_unpack(b"".join(r[c] for r in rows)) for c in ("tokens", "contexts"))
+    asked = np.concatenate([np.unpackbits(np.frombuffer(r["asked"], np.uint8), count=len(r["tokens"]) // 6) for r in rows])
+    order, first = _groups(_pair(tokens, contexts))
+    counts = _sum(np.frombuffer(b"".join(r["counts"] for r in rows), np.uint32).astype(np.int64), order, first)
+    kept = (counts > 1) | ((counts == 1) & (_sum(asked.astype(np.int64), order, first) > 0))
+    at = order[first][kept]
+    return _table([{"bucket": rows[0]["bucket"], "tokens": _pack(tokens[at]), "contexts": _pack(contexts[at]), "counts": counts[kept].tobytes(),
+                    "once": int(np.count_nonzero(counts == 1)), "twice": int(np.count_nonzero(counts == 2))}], _PAIRS)
 
 
 @dataclass
 class Totals:
-    """What all buckets share: counts of the corpus, and for each sweep the tables in every restaurant."""
+    """What all buckets share: sums over the corpus, after each sweep for the parent."""
 
     tokens: int
     words: int
     discount: float
-    parent_discount: float
-    customers: np.ndarray
-    tables: list[np.ndarray] = field(default_factory=list)
-    parent_tables: list[float] = field(default_factory=list)
+    parent_discount: float = 0.5
+    customers: list[int] = field(default_factory=list)
+    tables: list[int] = field(default_factory=list)
+
+    def base(self, sweep: int) -> float:
+        """Weight of a new table in the parent for any one token."""
+        return (STRENGTH + self.parent_discount * self.tables[sweep]) / (self.words + 1)
+
+    def parent(self, customers: np.ndarray, tables: np.ndarray, sweep: int) -> np.ndarray:
+        """Probability of tokens in the parent restaurant."""
+        return (customers - self.parent_discount * tables + self.base(sweep)) / (STRENGTH + self.customers[sweep])
 
 
 def _stirling(discount: float) -> np.ndarray:
@@ -152,147 +225,168 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng
         many, seated = many[left], after[left]
     return tables
 
+def _seated(row: dict, told: list[dict], totals: Totals | None, sweep: int) -> tuple[np.ndarray, np.ndarray]:
+    """Customers and tables of each pair in a bucket after a sweep, given what the buckets of tokens told after the last one."""
+    counts = _longs(row["counts"])
+    if not sweep:
+        return counts, np.minimum(counts, 1)
+    told = sorted(told, key=lambda r: r["sender"])
+    tables, customers, parent_tables = (_longs(b"".join(r[c] for r in told)) for c in ("tables", "customers", "parent_tables"))
+    tokens, contexts = _unpack(row["tokens"]), _unpack(row["contexts"])
+    known = np.unique(np.concatenate([tokens, contexts]))
+    word = np.searchsorted(known, tokens)
+    shared = totals.parent(customers[word], parent_tables[word], sweep - 1)
+    opening = (STRENGTH + totals.discount * tables[np.searchsorted(known, contexts)]) * shared
+    return counts, draw_tables(counts, opening, totals.discount, np.random.default_rng([row["bucket"], sweep]))
+
+
+def _by_token(known: np.ndarray, which: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` for each of the sorted ``known``."""
+    return np.bincount(np.searchsorted(known, which), values, len(known)).astype(np.int64)
+
+
+def _seat(totals: Totals | None, sweep: int, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Draw the tables of all pairs in a bucket, and tell each of their tokens what is shared."""
+    def run(pairs: pa.Table, told: pa.Table) -> pa.Table:
+        out = []
+        for row in pairs.to_pylist():
+            counts, tables = _seated(row, told.to_pylist(), totals, sweep)
+            tokens, contexts = _unpack(row["tokens"]), _unpack(row["contexts"])
+            known = np.unique(np.concatenate([tokens, contexts]))
+            spare_tables, spare_customers = (_by_token(known, which, counts - tables) for which in (contexts, tokens))
+            out += [{"bucket": b, "sender": row["bucket"], "tokens": _pack(known[at]), "spare_tables": spare_tables[at].tobytes(),
+                     "spare_customers": spare_customers[at].tobytes()} for b, at in _slices(known, buckets)]
+        return _table(out, _SPARE)
+
+    return run
 
-class Bucket:
-    """The tokens of one bucket with their customers in every restaurant."""
 
-    def __init__(self, row: dict | None, totals: Totals):
-        self.totals, self.number = totals, row["bucket"] if row else 0
-        self.codes = _unpacked(row) if row else np.zeros(0, np.uint64)
-        self.counts = np.frombuffer(row["counts"], np.uint64).astype(np.int64) if row else np.zeros(0, np.int64)
-        self.words = np.frombuffer(row["words"], np.uint64) if row else self.codes
-        self.first = np.concatenate([[0], np.cumsum(np.frombuffer(row["widths"], np.uint8), dtype=np.int64)[:-1]]) if row else self.counts
-        self.word = np.repeat(np.arange(len(self.words)), np.diff(np.append(self.first, len(self.codes))))
-        self.context = (self.codes & _LOW).astype(np.int64)
+def _tally(totals: Totals, sweep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Seat the parent's customers of a bucket of tokens, and tell the buckets of pairs about the tokens they hold."""
+    def run(held: pa.Table, spare: pa.Table) -> pa.Table:
+        out = []
+        for row in held.to_pylist():
+            short, counts = np.frombuffer(row["tokens"], np.uint64) >> _SHORT, _longs(row["counts"])
+            asked = spare.to_pylist()
+            which = _unpack(b"".join(r["tokens"] for r in asked))
+            tables, customers = (counts - _by_token(short, which, _longs(b"".join(r[c] for r in asked))) for c in ("spare_tables", "spare_customers"))
+            parent_tables = np.ones_like(counts)
+            if sweep:
+                opening = np.full(len(counts), totals.base(sweep - 1))
+                parent_tables = draw_tables(customers, opening, totals.parent_discount, np.random.default_rng([row["bucket"], sweep, 1]))
+            standing = {"tables": tables, "customers": customers, "parent_tables": parent_tables}
+            out.append({"sweep": sweep, "bucket": row["bucket"], "tokens": row["tokens"], "counts": row["counts"],
+                        "all_customers": int(customers.sum()), "all_tables": int(parent_tables.sum()),
+                        "once": int(np.count_nonzero(customers == 1)), "twice": int(np.count_nonzero(customers == 2))}
+                       | {k: v.tobytes() for k, v in standing.items()})
+            for r in asked:
+                at = np.searchsorted(short, _unpack(r["tokens"]))
+                out.append({"sweep": sweep, "bucket": r["sender"], "sender": row["bucket"]} | {k: v[at].tobytes() for k, v in standing.items()})
+        return _table(out, _STANDING)
 
-    def by_word(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.first) if len(values) else values
+    return run
 
-    def parent(self, customers: np.ndarray | int, tables: np.ndarray | int, sweep: int) -> np.ndarray | float:
-        """Probability of tokens in the parent restaurant."""
-        t = self.totals
-        base = (STRENGTH + t.parent_discount * t.parent_tables[sweep]) / (t.words + 1)
-        return (customers - t.parent_discount * tables + base) / (STRENGTH + t.tables[sweep].sum())
-
-    def seatings(self, sweeps: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """After each sweep: tables for each pair, and the parent's customers and tables for each token."""
-        t = self.totals
-        tables, parent_tables = np.ones_like(self.counts), np.ones(len(self.words), np.int64)
-        for sweep in range(sweeps):
-            rng = np.random.default_rng([self.number, sweep])
-            shared = self.parent(self.by_word(tables), parent_tables, sweep)
-            opening = (STRENGTH + t.discount * t.tables[sweep])[self.context] * shared[self.word]
-            tables = draw_tables(self.counts, opening, t.discount, rng)
-            customers = self.by_word(tables)
-            base = (STRENGTH + t.parent_discount * t.parent_tables[sweep]) / (t.words + 1)
-            parent_tables = draw_tables(customers, np.full(len(customers), base), t.parent_discount, rng)
-            yield tables, customers, parent_tables
-
-    def predict(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mean probability of each code over the kept sweeps, and the token's count in the corpus."""
-        t = self.totals
-        find = lambda among, what: (np.minimum(np.searchsorted(among, what), max(len(among) - 1, 0)), np.isin(what, among))
-        pair, seen = find(self.codes, asked)
-        word, known = find(self.words, asked & ~_LOW)
-        pick = lambda values, at, there: np.where(there, values[at], 0) if len(values) else np.zeros(len(at))
-        context, total = (asked & _LOW).astype(np.int64), np.zeros(len(asked))
-        for sweep, (tables, customers, parent_tables) in enumerate(self.seatings(SWEEPS), 1):
-            if sweep > BURN_IN:
-                shared = self.parent(pick(customers, word, known), pick(parent_tables, word, known), sweep)
-                own = pick(self.counts - t.discount * tables, pair, seen)
-                total += (own + (STRENGTH + t.discount * t.tables[sweep][context]) * shared) / (STRENGTH + t.customers[context])
-        return total / (SWEEPS - BURN_IN), pick(self.by_word(self.counts), word, known).astype(np.uint64)
-
-
-def _sums(counts: DataFrame, of: Callable[[dict], np.ndarray]) -> np.ndarray:
-    """The sum over all buckets of a short vector."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+
+def _discount(once: int, twice: int) -> float:
+    """The usual estimate of a discount from what was seen once and twice."""
+    return min(max(once / (once + 2 * twice), 0.1), 0.95) if once else 0.5
+
+
+def train(tokens: DataFrame, pairs: DataFrame, buckets: int) -> tuple[Totals, DataFrame]:
+    """Run the sweeps; returns the totals, and what is needed to answer for pairs (by bucket) and for tokens (after those)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                total = of(row) if total is None else total + of(row)
-        if total is not None:
-            yield pa.RecordBatch.from_pydict({"at": np.arange(len(total)), "value": total.astype(float)})
-
-    rows = counts.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value")).collect()
-    return np.array([v for _, v in sorted(rows)])
-
-
-def train(counts: DataFrame) -> Totals:
-    """Run the sweeps over the buckets of ``counts``."""
-    def census(row: dict) -> np.ndarray:
-        bucket = Bucket(row, None)
-        pairs = np.bincount(bucket.context, minlength=CONTEXTS)
-        widths = np.diff(np.append(bucket.first, len(bucket.codes)))
-        once = [np.count_nonzero(x == n) for x in (bucket.counts, widths) for n in (1, 2)]
-        return np.concatenate([[len(bucket.words), *once], pairs, np.bincount(bucket.context, bucket.counts, minlength=CONTEXTS)])
-
-    found = _sums(counts, census)
-    if not len(found):
-        found = np.zeros(5 + 2 * CONTEXTS)
-    words, n1, n2, m1, m2 = found[:5]
-    # The usual estimate of a discount from what was seen once and twice.
-    discount = lambda one, two: min(max(one / (one + 2 * two), 0.1), 0.95) if one else 0.5
-    customers = found[5 + CONTEXTS :]
-    totals = Totals(int(customers.sum()), int(words), discount(n1, n2), discount(m1, m2), customers, [found[5 : 5 + CONTEXTS]], [words])
-    for sweep in range(1, SWEEPS + 1):
-        def seated(row: dict, sweep: int = sweep) -> np.ndarray:
-            bucket = Bucket(row, totals)
-            *_, (tables, _, parent_tables) = bucket.seatings(sweep)
-            return np.append(np.bincount(bucket.context, tables, minlength=CONTEXTS), parent_tables.sum())
-
-        result = _sums(counts, seated) if words else np.zeros(CONTEXTS + 1)
-        totals.tables.append(result[:-1])
-        totals.parent_tables.append(result[-1])
-    return totals
-
-
-_ASKED = "chunk int, bucket int, words binary, widths binary, contexts binary"
-_ANSWERS = "chunk int, bucket int, chances binary, counts binary"
+            counts = [_longs(c) for c in batch.column("counts").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"tokens": [int(c.sum()) for c in counts], "words": [len(c) for c in counts]})
+
+    sums = lambda df, *columns: [v or 0 for v in df.agg(*(F.sum(c) for c in columns)).first()]
+    totals = Totals(*sums(tokens.mapInArrow(count, "tokens long, words long"), "tokens", "words"), _discount(*sums(pairs, "once", "twice")))
+    told = tokens.sparkSession.createDataFrame([], _STANDING)
+    model = pairs
+    for sweep in range(SWEEPS + 1):
+        if sweep > BURN_IN:
+            model = model.unionByName(told, allowMissingColumns=True)
+        spare = pairs.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInArrow(_seat(totals, sweep, buckets), _SPARE)
+        standing = written(tokens.groupBy("bucket").cogroup(spare.groupBy("bucket")).applyInArrow(_tally(totals, sweep), _STANDING), "language-sweep")
+        own, told = standing.where("sender IS NULL"), standing.where("sender IS NOT NULL")
+        customers, tables, once, twice = sums(own, "all_customers", "all_tables", "once", "twice")
+        totals.customers.append(customers)
+        totals.tables.append(tables)
+        if not sweep:
+            totals.parent_discount = _discount(once, twice)
+        if sweep > BURN_IN:
+            model = model.unionByName(own.withColumn("bucket", F.col("bucket") + buckets), allowMissingColumns=True)
+    return totals, model
 
 
 def _ask(buckets: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
-        codes = np.unique(np.concatenate([_codes(t) for t in table["text"].to_pylist()]))
+        tokens = np.concatenate(_tokens(table["text"].to_pylist()))
+        pairs = np.unique(_pair(tokens >> _SHORT, _before(tokens) >> _SHORT))
+        known = np.unique(tokens)
         chunk = table["chunk"][0].as_py()
-        return _table([{"chunk": chunk, "bucket": b} | _packed(codes[at]) for b, at in _slices(codes, buckets)], _ASKED)
+        return _table([{"chunk": chunk, "bucket": b, "asked": _pack(pairs[at])} for b, at in _slices(pairs, buckets)]
+                      + [{"chunk": chunk, "bucket": buckets + b, "asked": known[at].tobytes()} for b, at in _slices(known >> _SHORT, buckets)], _ASKED)
 
     return run
 
 
-def _answer(totals: Totals) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def run(asked: pa.Table, counts: pa.Table) -> pa.Table:
+def _answer(totals: Totals, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For pairs, their customers less the discounts, or -1 if the pair is not kept; for tokens, their standing after each sweep."""
+    kept = range(BURN_IN + 1, SWEEPS + 1)
+
+    def of_pairs(asked: list[dict], model: list[dict]) -> Iterator[dict]:
+        pairs, own = np.zeros(0, np.uint64), np.zeros(0)
+        for row in model:
+            if row["contexts"] is not None:
+                pairs = _pair(_unpack(row["tokens"]), _unpack(row["contexts"]))
+                seated = [_seated(row, [r for r in model if r["sweep"] == sweep - 1], totals, sweep) for sweep in kept]
+                own = np.mean([counts - totals.discount * tables for counts, tables in seated], axis=0)
+        for r in asked:
+            yield {"chunk": r["chunk"], "bucket": r["bucket"], "own": _pick(own, *_find(_unpack(r["asked"]), pairs), -1).astype(np.float32).tobytes()}
+
+    def of_tokens(asked: list[dict], model: list[dict]) -> Iterator[dict]:
+        rows = {r["sweep"]: r for r in model}
+        empty = dict.fromkeys(("tokens", "counts", "tables", "customers", "parent_tables"), b"")
+        rows = [rows.get(sweep, empty) for sweep in kept]
+        tokens, counts = np.frombuffer(rows[0]["tokens"], np.uint64), _longs(rows[0]["counts"])
+        standing = [[_longs(r[c]) for c in ("tables", "customers", "parent_tables")] for r in rows]
+        for r in asked:
+            at = _find(np.frombuffer(r["asked"], np.uint64), tokens)
+            tables, customers, parent_tables = zip(*([_pick(v, *at) for v in values] for values in standing), strict=True)
+            shares = [totals.parent(c, t, sweep) for c, t, sweep in zip(customers, parent_tables, kept, strict=True)]
+            yield {"chunk": r["chunk"], "bucket": r["bucket"], "counts": _pick(counts, *at).astype(np.int64).tobytes(), "tables": np.array(tables, np.int64).tobytes(),
+                       "shares": np.array(shares, np.float32).tobytes()}
+
+    def run(asked: pa.Table, model: pa.Table) -> pa.Table:
         rows = asked.to_pylist()
-        out = []
-        if rows:
-            codes = [_unpacked(r) for r in rows]
-            bucket = Bucket(next(iter(counts.to_pylist()), None), totals)
-            chances, known = bucket.predict(np.concatenate(codes))
-            edges = np.cumsum([len(c) for c in codes])[:-1]
-            for row, own, chance, count in zip(rows, codes, np.split(chances, edges), np.split(known, edges), strict=True):
-                words = own & ~_LOW
-                first = np.concatenate([[True], words[1:] != words[:-1]])  # one count for each word
-                out.append({"chunk": row["chunk"], "bucket": row["bucket"], "chances": np.log10(chance).astype(np.float32).tobytes(), "counts": count[first].tobytes()})
-        return _table(out, _ANSWERS)
+        answer = of_tokens if rows and rows[0]["bucket"] >= buckets else of_pairs
+        return _table([*answer(rows, model.to_pylist())] if rows else [], _ANSWERS)
 
     return run
 
 
-def _score(tokens: int, words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _score(totals: Totals) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket")
-        chances = np.frombuffer(b"".join(answers["chances"].to_pylist()), np.float32)
-        counts = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.uint64)
-        codes = [_codes(t) for t in docs["text"].to_pylist()]
-        distinct = np.unique(np.concatenate(codes))
-        known = np.unique(distinct & ~_LOW)
-        base = np.log10((counts + 1.0) / (tokens + words + 1))
-        rows = []
-        for doc_id, own in zip(docs["doc_id"].to_pylist(), codes, strict=True):
-            word = np.searchsorted(known, own & ~_LOW)
-            rows.append({"doc_id": doc_id, "n_tokens": len(own), "n_known": int(np.count_nonzero(counts[word])), "base_score": float(base[word].sum()),
-                         "score": float(chances[np.searchsorted(distinct, own)].sum(dtype=float))})
-        return _table(rows, _SCORES)
+        found = answers.sort_by("bucket").to_pylist()
+        of = lambda column, kind: [np.frombuffer(r[column], kind) for r in found if r[column] is not None]
+        own, counts = np.concatenate(of("own", np.float32)), np.concatenate(of("counts", np.int64))
+        tables, shares = (np.concatenate([v.reshape(SWEEPS - BURN_IN, -1) for v in of(*c)], axis=1) for c in (("tables", np.int64), ("shares", np.float32)))
+        texts_tokens = _tokens(docs["text"].to_pylist())
+        sizes = np.array([len(t) for t in texts_tokens])
+        tokens = np.concatenate(texts_tokens)
+        _, pair = np.unique(_pair(tokens >> _SHORT, _before(tokens) >> _SHORT), return_inverse=True)
+        known, token = np.unique(tokens, return_inverse=True)
+        context = np.concatenate([[np.searchsorted(known, _END)], token[:-1]])
+        # A pair that is not kept was seen once, if the text itself was learned from, or never.
+        unkept = np.repeat(np.where(docs["held_out"].to_numpy(zero_copy_only=False), 0, 1 - totals.discount), sizes)
+        customers = np.where(own[pair] < 0, unkept, own[pair])
+        shared = np.mean([(STRENGTH + totals.discount * t[context]) * s[token] for t, s in zip(tables, shares, strict=True)], axis=0)
+        score = np.log10((customers + shared) / (STRENGTH + counts[context]))
+        base = np.log10((counts + 1.0) / (totals.tokens + totals.words + 1))[token]
+        starts = np.cumsum(sizes) - sizes
+        add = lambda values: np.add.reduceat(values, starts)
+        return pa.table({"doc_id": docs["doc_id"], "n_tokens": sizes, "n_known": add((counts[token] > 0).astype(np.int64)), "base_score": add(base), "score": add(score)})
 
     return run
 
@@ -306,15 +400,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     base_score, score``. Perplexity is 10 to the power of ``-score / n_tokens``.
     """
     prepare(docs.sparkSession)
-    rows = texts(docs)
-    dealt, n = chunked(rows, CHUNK_BYTES)
-    counts = written(
-        rows.where(~held_out).select("text").mapInArrow(_count(n), _COUNTS).groupBy("bucket").applyInArrow(_merge, _COUNTS), "language-counts")
-    totals = train(counts)
-    groups = dealt.select("chunk", "doc_id", "text").groupBy("chunk")
-    answers = (
-        groups.applyInArrow(_ask(n), _ASKED).groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(_answer(totals), _ANSWERS))
-    scored = groups.cogroup(answers.groupBy("chunk")).applyInArrow(_score(totals.tokens, totals.words), _SCORES)
+    dealt, n = chunked(texts(docs).withColumn("held_out", F.coalesce(held_out, F.lit(True))), CHUNK_BYTES)
+    found = dealt.select("text", "held_out")
+    tokens = written(
+        found.where("NOT held_out").mapInArrow(_counted(_count_tokens(n), _TOKENS), _TOKENS).groupBy("bucket").applyInArrow(_merge_tokens, _TOKENS),
+        "language-tokens")
+    pairs = written(
+        found.mapInArrow(_counted(_count_pairs(n), _PAIRS), _PAIRS).groupBy("bucket").applyInArrow(_merge_pairs, _PAIRS), "language-pairs")
+    totals, model = train(tokens, pairs, n)
+    groups = dealt.select("chunk", "doc_id", "text", "held_out").groupBy("chunk")
+    answers = groups.applyInArrow(_ask(n), _ASKED).groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(_answer(totals, n), _ANSWERS)
+    scored = groups.cogroup(answers.groupBy("chunk")).applyInArrow(_score(totals), _SCORES)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -69,3 +69,13 @@ def test_table_counts_follow_the_seating_process():
 def test_no_documents(make_docs):
     assert score_texts(make_docs([]), held_out()).count() == 0
     assert score_texts(make_docs([(5000, "a b"), (5001, None)]), held_out()).count() == 2
+
+
+def test_every_word_has_a_context_of_its_own(make_docs):
+    """Made-up texts of two words, in which each of 600 first words is always followed by the same second one."""
+    pairs = [f"first{i} second{i}" for i in range(600)]
+    mixed = [f"first{i} second{(i + 7) % 600}" for i in range(600)]
+    rows = list(enumerate(pairs * 5)) + list(enumerate(pairs + mixed, 5000))
+    got = {r.doc_id - 5000: r.score for r in score_texts(make_docs(rows), held_out()).where("held_out").collect()}
+    assert all(got[i] > -math.log10(600) - 0.7 for i in range(600))
+    assert all(got[i] > got[600 + i] + 2 for i in range(600))
