@@ -1,6 +1,7 @@
 """Per-request numbers against a plain-Python evaluation, with hot selections split over slices."""
 
 import math
+import random
 
 import pytest
 
@@ -32,6 +33,8 @@ REQUESTS = [
     (18, None, ["Western"], None, None),
     (19, None, None, 2005, 2003),
     (20, 4.0, ["Drama"], 2001, None),
+    (21, 4.5, ["Crime", "Comedy", "Drama"], 1995, 2000),
+    (22, None, ["Western", "Unknown", "Drama", "Crime", "Comedy", "News"], None, 2001),
 ]
 
 
@@ -115,3 +118,24 @@ def test_top_genres(inputs, monkeypatch, slice_size):
         got.setdefault(r.request_id, []).append((r.rank, r.genre, r.n, r.avg_rating))
     want = {rid: rows for rid, rows in _expected_top_genres().items() if rows}
     assert {rid: sorted(rows) for rid, rows in got.items()} == want
+
+
+def _cells(monkeypatch, prepared, requests):
+    """Rows that the sweep gets from titles, whatever the requests."""
+    sizes = []
+    sweep = R._sweep
+    monkeypatch.setattr(R, "_sweep", lambda cells, *rest: sizes.append(cells.count()) or sweep(cells, *rest))
+    R.kpis_per_request(prepared, requests)
+    return sizes[0]
+
+
+def test_work_does_not_grow_with_different_choices(spark, monkeypatch):
+    """Each title has a rating of its own, and requests choose different pairs or triples of ten genres."""
+    rng = random.Random(5)
+    genres = [f"g{i}" for i in range(10)]
+    titles = [(str(i), 1950 + i % 70, i / 100, rng.sample(genres, 2)) for i in range(400)]
+    prepared = spark.createDataFrame(titles, "id string, year int, rating double, genre_values array<string>")
+    requests = spark.createDataFrame(
+        [(i, None, rng.sample(genres, rng.choice([2, 3])), None, None) for i in range(150)],
+        "request_id bigint, min_rating double, genres array<string>, year_lo int, year_hi int")
+    assert _cells(monkeypatch, prepared, requests) <= 400 * 4 * 2
