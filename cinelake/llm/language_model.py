@@ -225,6 +225,7 @@ def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng
         many, seated = many[left], after[left]
     return tables
 
+
 def _seated(row: dict, told: list[dict], totals: Totals | None, sweep: int) -> tuple[np.ndarray, np.ndarray]:
     """Customers and tables of each pair in a bucket after a sweep, given what the buckets of tokens told after the last one."""
     counts = _longs(row["counts"])
