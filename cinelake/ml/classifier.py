@@ -1,11 +1,12 @@
 """The genre model: an MLlib pipeline from text to one label.
 
 Stages: a SQL step that tokenizes the text and keeps its first ``max_len - 2``
-tokens (so the cut travels with the saved model), hashed token counts, IDF
-weights, multinomial logistic regression and the mapping from index back to
-label.  Every token counts, however rare, and no vocabulary passes the driver:
-the full vocabulary is saved as a table beside the model.  Executors compute
-features and gradients; the driver only holds coefficients.
+tokens (so the cut travels with the saved model), hashed token counts without
+the features that no training text has, IDF weights, multinomial logistic
+regression and the mapping from index back to label.  Every token counts,
+however rare, and no vocabulary passes the driver: the full vocabulary is saved
+as a table beside the model.  Executors compute features and gradients; the
+driver only holds coefficients.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, SQLTransformer, StringIndexer, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,13 +57,17 @@ def fit(train: DataFrame, indexer, reg_param: float, max_iter: int, max_len: int
 
     ``max_features`` bounds the hashed features, and with them the model: the driver holds a coefficient for each feature
     and label. With fewer features than distinct tokens, tokens share features; a larger bound keeps them apart.
+    Features that are the same in every training text would have no weight; they are left out before the regression, as
+    each of its steps sends the driver a number for every feature and label.
     """
     tokenizer = SQLTransformer(statement=_tokens_sql(max_len))
     tokens = tokenizer.transform(indexer.transform(train.select("text", "label"))).select("tokens", "label_idx").persist()
     try:
         distinct = tokens.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
-        hashing = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=min(max_features, 2 << distinct.bit_length()))
-        counted = hashing.transform(tokens)
+        hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=min(max_features, 2 << distinct.bit_length()))
+        varying = VarianceThresholdSelector(featuresCol="hashed", outputCol="tf", varianceThreshold=0.0).fit(hashing.transform(tokens))
+        counting = PipelineModel([hashing, varying]) if varying.selectedFeatures else hashing.setOutputCol("tf")
+        counted = counting.transform(tokens)
         idf = IDF(inputCol="tf", outputCol="features").fit(counted)
         regression = LogisticRegression(
             featuresCol="features", labelCol="label_idx", family="multinomial", regParam=float(reg_param),
@@ -70,7 +75,7 @@ def fit(train: DataFrame, indexer, reg_param: float, max_iter: int, max_len: int
     finally:
         tokens.unpersist()
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel([tokenizer, hashing, idf, regression, names])
+    return PipelineModel([tokenizer, counting, idf, regression, names])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -115,9 +120,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     if not settings.get("labels") or not settings.get("max_len"):
         return False
     stages = [f"{path}/pipeline/stages/{n}" for n in storage.list_names(spark, f"{path}/pipeline/stages")]
-    fitted = [s for s in stages if "IDF" in s or "LogisticRegression" in s]
-    tables = [f"{path}/vocabulary", *(f"{s}/metadata" for s in stages), *(f"{s}/data" for s in fitted)]
-    return len(stages) == 5 and len(fitted) == 2 and all(
+    nested = [s for s in stages if "PipelineModel" in s]
+    inner = [f"{s}/stages/{n}" for s in nested for n in storage.list_names(spark, f"{s}/stages")]
+    fitted = [s for s in stages + inner if any(kind in s for kind in ("IDF", "LogisticRegression", "VarianceThresholdSelector"))]
+    tables = [f"{path}/vocabulary", *(f"{s}/metadata" for s in stages + inner), *(f"{s}/data" for s in fitted)]
+    return len(stages) == 5 and len(inner) == 2 * len(nested) and len(fitted) == 2 + len(nested) and all(
         any(n.startswith("part-") for n in storage.list_names(spark, t)) for t in tables)
 
 

@@ -149,3 +149,19 @@ def test_more_features_keep_tokens_apart(spark):
     ex = spark.createDataFrame([(f"w{i}", f"g{i}") for i in range(8)], "text string, label string")
     right = lambda n: K.predict(K.fit(ex, K.label_indexer(ex), 0.0001, 20, 64, max_features=n), ex).where("label = predicted").count()
     assert right(2) < 8 and right(1 << 12) == 8
+
+
+def test_coefficients_only_for_features_of_training_texts(spark):
+    """Made-up texts; hashing 20 tokens gives 64 features, most of which no text has."""
+    ex = spark.createDataFrame([(f"w{i} w{i + 1}", f"g{i % 2}") for i in range(19)], "text string, label string")
+    model = K.fit(ex, K.label_indexer(ex), 0.01, 5, 64)
+    assert 2 <= model.stages[3].numFeatures <= 20
+
+
+def test_texts_that_do_not_differ(spark):
+    """Made-up texts without any difference to learn from: the most frequent label is the best answer."""
+    ex = spark.createDataFrame([("same words", "x"), ("same words", "y"), ("same words", "y")], "text string, label string")
+    for rows in (ex, ex.limit(1)):
+        expected = "y" if rows is ex else rows.first().label
+        model = K.fit(rows, K.label_indexer(rows), 0.01, 5, 64)
+        assert {r.predicted for r in K.predict(model, ex).collect()} == {expected}
