@@ -165,3 +165,12 @@ def test_texts_that_do_not_differ(spark):
         expected = "y" if rows is ex else rows.first().label
         model = K.fit(rows, K.label_indexer(rows), 0.01, 5, 64)
         assert {r.predicted for r in K.predict(model, ex).collect()} == {expected}
+
+
+def test_streamed_scores_come_from_a_model_without_unused_features(spark, sf001):
+    from cinelake.plans import learning, streams
+
+    streamed = sorted(map(tuple, streams.stream_score_synopses(spark, sf001).collect()))
+    assert streamed == sorted(map(tuple, learning.score_synopses(spark, sf001).collect()))
+    path = learning.ensure_model(spark, sf001)
+    assert K.load(path)[0].stages[3].numFeatures <= spark.read.parquet(f"{path}/vocabulary").count()
