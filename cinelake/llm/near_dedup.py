@@ -35,6 +35,8 @@ SLACK = 0.2
 ROUNDS = 2
 # Shingles are counted in so many cells. Cells can be shared, which makes a shingle seem more common; no link depends on it.
 CELLS = 1 << 20
+# Ids are marked in up to so many words of 64 bits, which every task gets.
+MARK_WORDS = 1 << 20
 
 _SIGNED = "doc_id long, n_shingles long, set_id array<long>, sketch array<long>, bands array<long>"
 
@@ -117,10 +119,25 @@ def _confirm(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is among ``ids`` (one column), and some others.
+
+    Ids are marked as single bits of a small table, about eight bits for each. A join that follows shuffles few texts
+    that it does not need.
+    """
+    words = min(ids.count() // 8 + 1, MARK_WORDS)
+    place = f"pmod(xxhash64(doc_id), {64 * words}L)"
+    word, bit = F.expr(f"{place} div 64").alias("word"), F.expr(f"int({place} % 64)")
+    marks = ids.toDF("doc_id").select(word, bit.alias("bit")).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("marks"))
+    return rows.withColumn("word", word).join(F.broadcast(marks), "word").where(F.getbit("marks", bit) == 1).select(rows.columns)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the candidate ``pairs`` (``a, b``) whose full shingle sets are similar enough; ``sets`` has their texts."""
+    pairs = written(pairs, "near-pairs")
+    one, other = (_marked(sets, pairs.select(x)).toDF(x, f"text_{x}") for x in "ab")
     both = (
-        written(pairs, "near-pairs").join(sets.toDF("b", "text_b"), "b").join(sets.toDF("a", "text_a"), "a")
+        pairs.join(other, "b").join(one, "a")
         .sortWithinPartitions("a").select("a", "b", "text_a", "text_b"))
     return written(both.mapInArrow(_confirm(words, percent), "a long, b long"), "near-links")
 
@@ -183,14 +200,15 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     signed = signed.join(classes, "set_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     alone = signed.where("doc_id = class_id and set_id is not null").select("doc_id", "n_shingles", "sketch", "bands")
 
-    members = alone.select("doc_id", F.explode("bands").alias("bucket"))
+    members = alone.select("doc_id", F.explode("bands").alias("bucket")).repartition("bucket")  # once for both uses
     hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = written(members.join(hubs, "bucket"), "near-shared")
     facts = written(
         alone.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", "n_shingles", "sketch"), "near-facts")
     # Only these texts are ever compared.
-    sets = written(rows.join(facts.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
+    compared = facts.select("doc_id")
+    sets = written(_marked(rows, compared).join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
 
     def similar(n_a: str, sketch_a: str, n_b: str, sketch_b: str) -> Column:
         """Whether two set sizes allow the similarity and the sketches do not rule it out."""

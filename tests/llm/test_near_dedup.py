@@ -4,7 +4,7 @@ import re
 import pytest
 
 from cinelake.llm.graph import components
-from cinelake.llm.near_dedup import near_groups
+from cinelake.llm.near_dedup import _marked, near_groups
 
 
 def smallest_reachable(ids, links):
@@ -53,6 +53,15 @@ def test_no_documents(make_docs):
     assert near_groups(make_docs([])).count() == 0
 
 
+def test_marked_rows_are_those_asked_for_and_few_others(make_docs):
+    docs = make_docs([(i, str(i)) for i in range(4000)] + [(8, "again"), (None, "no id")])
+    asked = docs.where("doc_id % 8 = 0").select("doc_id")
+    found = [(r.doc_id, r.text) for r in _marked(docs, asked).collect()]
+    assert len(set(found)) == len(found) < 1200
+    assert {(i, str(i)) for i in range(0, 4000, 8)} | {(8, "again")} <= set(found)
+    assert not _marked(docs, asked.limit(0)).count()
+
+
 def test_components_of_long_paths(spark):
     rng = random.Random(1)
     ids = list(range(200))
