@@ -207,8 +207,9 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         alone.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", "n_shingles", "sketch"), "near-facts")
     # Only these texts are ever compared.
-    compared = facts.select("doc_id")
-    sets = written(_marked(rows, compared).join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
+    compared = facts.select("doc_id").distinct()
+    # Not a semi join: that would be moved before the one with the marks, and shuffle every text.
+    sets = written(_marked(rows, compared).join(compared, "doc_id").dropDuplicates(["doc_id"]), "near-texts")
 
     def similar(n_a: str, sketch_a: str, n_b: str, sketch_b: str) -> Column:
         """Whether two set sizes allow the similarity and the sketches do not rule it out."""
