@@ -23,7 +23,7 @@ INDEX_DDL = "run_id bigint, source string, page int, n_records bigint"
 
 
 def stream_topic_to_lake(spark: SparkSession, tables_dir: str, stored: DataFrame, folder: str,
-                         runs: int = 2, files_per_batch: int = 1) -> DataFrame:
+                         runs: int = 2, files_per_batch: int | None = None) -> DataFrame:
     """Consume the topic in bounded runs into the raw tables; return the final raw table.
 
     A micro-batch only logs its patches. Each run merges what it logged at its end, so however many small files a run
@@ -73,9 +73,9 @@ def publish_pages_sink(folder: str, topic_folder: str):
     return sink
 
 
-def stream_publish_pages(spark: SparkSession, tables_dir: str, folder: str, runs: int = 2) -> DataFrame:
+def stream_publish_pages(spark: SparkSession, tables_dir: str, folder: str, runs: int = 2, files_per_batch: int | None = None) -> DataFrame:
     for _ in range(runs):
-        run_bounded(file_stream(spark, tables_dir, "landed_pages", LANDED_DDL),
+        run_bounded(file_stream(spark, tables_dir, "landed_pages", LANDED_DDL, files_per_batch),
                     publish_pages_sink(folder, f"{folder}/topic"), f"{folder}/checkpoint")
     return tables.read_versions(spark, f"{folder}/published", PUBLISHED_DDL)
 
@@ -89,14 +89,15 @@ def score_sink(model, folder: str):
     return sink
 
 
-def stream_score_synopses(spark: SparkSession, tables_dir: str, model, folder: str, runs: int = 2) -> DataFrame:
+def stream_score_synopses(spark: SparkSession, tables_dir: str, model, folder: str, runs: int = 2,
+                          files_per_batch: int | None = None) -> DataFrame:
     for _ in range(runs):
-        run_bounded(file_stream(spark, tables_dir, "synopsis_requests", REQUESTS_DDL),
+        run_bounded(file_stream(spark, tables_dir, "synopsis_requests", REQUESTS_DDL, files_per_batch),
                     score_sink(model, folder), f"{folder}/checkpoint")
     return tables.read_versions(spark, f"{folder}/scores", "request_id bigint, predicted_genre string")
 
 
-def stream_feed_health(spark: SparkSession, tables_dir: str, folder: str, runs: int = 2, files_per_batch: int = 1) -> DataFrame:
+def stream_feed_health(spark: SparkSession, tables_dir: str, folder: str, runs: int = 2, files_per_batch: int | None = None) -> DataFrame:
     """Watch the topic in bounded runs that resume where the last one stopped; return the report of all days so far."""
     arrived = f"{folder}/arrivals"
     for _ in range(runs):

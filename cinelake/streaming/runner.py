@@ -14,13 +14,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder``: ``<table>*.parquet``, each a file or a folder of part files."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
-    )
+# Files of one micro-batch, in all: enough to keep a cluster busy, however small they are.
+BATCH_BYTES = 512 << 20
+
+
+def file_stream(spark: SparkSession, folder: str, table: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` in ``folder``: ``<table>*.parquet``, each a file or a folder of part files.
+
+    A micro-batch takes files of about ``BATCH_BYTES``, so that the number of batches follows the amount of data and not
+    the number of files; or it takes ``files_per_batch`` files, whatever their size.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:

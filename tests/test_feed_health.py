@@ -41,9 +41,9 @@ def test_stream_in_parts_equals_replay(spark, sf001, tmp_path):
     topic = spark.read.parquet(f"{sf001}/topic_messages.parquet")
     for part in range(2):
         topic.where(f"seq % 3 = {part}").coalesce(1).write.parquet(f"{tmp_path}/tables/topic_messages_{part}.parquet")
-    jobs.stream_feed_health(spark, f"{tmp_path}/tables", f"{tmp_path}/state", runs=1)
+    jobs.stream_feed_health(spark, f"{tmp_path}/tables", f"{tmp_path}/state", runs=1, files_per_batch=1)
     topic.where("seq % 3 = 2").coalesce(1).write.parquet(f"{tmp_path}/tables/topic_messages_2.parquet")
-    got = as_dict(jobs.stream_feed_health(spark, f"{tmp_path}/tables", f"{tmp_path}/state", runs=2))
+    got = as_dict(jobs.stream_feed_health(spark, f"{tmp_path}/tables", f"{tmp_path}/state", runs=2, files_per_batch=1))
     seconds = topic.selectExpr("seq", "unix_micros(published_at) AS at", "value").collect()
     messages = [(r.seq, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=r["at"]), r.value) for r in seconds]
     assert got == replay(messages, {r.seq: (r.route, r.raw_id) for r in route_messages(topic).collect()})

@@ -9,6 +9,7 @@ from cinelake.operators import merge as M
 from cinelake.plans import elt
 from cinelake.sources.tables import read_table
 from cinelake.streaming import jobs
+from cinelake.streaming.runner import file_stream, run_bounded
 
 
 def split_table(src_root, table, dst, where_clauses):
@@ -29,9 +30,9 @@ def test_topic_to_lake_with_restarts(spark, sf001, tmp_path):
     split_table(sf001, "topic_messages", tables_dir, ["seq % 3 = 0", "seq % 3 = 1"])
     stored = M.stored_documents(read_table(spark, sf001, "lake_movies"), read_table(spark, sf001, "lake_shows"))
     folder = str(tmp_path / "state")
-    jobs.stream_topic_to_lake(spark, str(tables_dir), stored, folder, runs=1)
+    jobs.stream_topic_to_lake(spark, str(tables_dir), stored, folder, runs=1, files_per_batch=1)
     split_table(sf001, "topic_messages", tables_dir, ["false", "false", "seq % 3 = 2"])
-    got = jobs.stream_topic_to_lake(spark, str(tables_dir), stored, folder, runs=2).collect()
+    got = jobs.stream_topic_to_lake(spark, str(tables_dir), stored, folder, runs=2, files_per_batch=1).collect()
     want = elt.upsert_raw(spark, sf001).collect()
     assert as_json_rows(got, 2) == as_json_rows(want, 2)
 
@@ -40,7 +41,7 @@ def test_publish_pages_out_of_order(spark, sf001, tmp_path):
     tables_dir = tmp_path / "tables"
     tables_dir.mkdir()
     split_table(sf001, "landed_pages", tables_dir, ["page >= 3", "page < 3 AND page % 2 = 1", "page < 3 AND page % 2 = 0"])
-    got = jobs.stream_publish_pages(spark, str(tables_dir), str(tmp_path / "state"), runs=2).collect()
+    got = jobs.stream_publish_pages(spark, str(tables_dir), str(tmp_path / "state"), runs=2, files_per_batch=1).collect()
     want = elt.publish_landed_pages(spark, sf001).collect()
     assert as_json_rows(got, 5) == as_json_rows(want, 5)
 
@@ -48,7 +49,7 @@ def test_publish_pages_out_of_order(spark, sf001, tmp_path):
 def test_tables_saved_as_folders_are_streamed_whole(spark, sf001, tmp_path):
     for table in ("landed_pages", "topic_messages"):
         spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/tables/{table}.parquet")
-    got = jobs.stream_publish_pages(spark, f"{tmp_path}/tables", f"{tmp_path}/pages", runs=1).collect()
+    got = jobs.stream_publish_pages(spark, f"{tmp_path}/tables", f"{tmp_path}/pages", runs=1, files_per_batch=1).collect()
     assert as_json_rows(got, 5) == as_json_rows(elt.publish_landed_pages(spark, sf001).collect(), 5)
 
 
@@ -70,3 +71,10 @@ def test_a_failed_topic_write_is_made_up_for(spark, sf001, tmp_path, monkeypatch
     sink(pages, 0)
     want = elt.publish_landed_pages(spark, sf001)
     assert sorted(r.value for r in spark.read.text(f"{tmp_path}/topic").select("value").collect()) == sorted(r.value for r in want.select("value").collect())
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    spark.range(40).repartition(8).write.parquet(f"{tmp_path}/numbers.parquet")
+    batches = []
+    run_bounded(file_stream(spark, str(tmp_path), "numbers", "id bigint"), lambda batch, _: batches.append(batch.count()), f"{tmp_path}/checkpoint")
+    assert batches == [40]
