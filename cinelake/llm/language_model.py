@@ -410,7 +410,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         found.mapInArrow(_counted(_count_pairs(n), _PAIRS), _PAIRS).groupBy("bucket").applyInArrow(_merge_pairs, _PAIRS), "language-pairs")
     totals, model = train(tokens, pairs, n)
     groups = dealt.select("chunk", "doc_id", "text", "held_out").groupBy("chunk")
-    answers = groups.applyInArrow(_ask(n), _ASKED).groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(_answer(totals, n), _ANSWERS)
+    # Written, so that the questions and the model are off the disk when texts meet the answers.
+    answers = written(
+        groups.applyInArrow(_ask(n), _ASKED).groupBy("bucket").cogroup(model.groupBy("bucket")).applyInArrow(_answer(totals, n), _ANSWERS),
+        "language-answers")
     scored = groups.cogroup(answers.groupBy("chunk")).applyInArrow(_score(totals), _SCORES)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
